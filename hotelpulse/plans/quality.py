@@ -83,7 +83,7 @@ UNION ALL SELECT 'repeated_rows', (SELECT count(*) FROM hotel_reviews) - (SELECT
 """
 
 
-def clean_reviews(reviews: DataFrame, stop: StopWords) -> DataFrame:
+def clean_reviews(reviews: DataFrame, stop: StopWords, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned, typed and enriched reviews; one output row per input row.
 
     Texts have white-space runs collapsed and ends trimmed, blank or NaN
@@ -93,6 +93,7 @@ def clean_reviews(reviews: DataFrame, stop: StopWords) -> DataFrame:
     pos = parse.clean_text("Positive_Review")
     neg = parse.clean_text("Negative_Review")
     return reviews.select(
+        *keep,
         parse.clean_text("Hotel_Name").alias("hotel_name"),
         parse.clean_text("Hotel_Address").alias("hotel_address"),
         parse.review_date().alias("review_date"),

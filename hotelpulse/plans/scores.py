@@ -24,16 +24,24 @@ def _scored(reviews: DataFrame, *keep: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per hotel
 
-def hotel_scores(reviews: DataFrame) -> DataFrame:
-    """Mean score and review count per hotel, best first (NULL means last)."""
+def hotel_score_table(reviews: DataFrame) -> DataFrame:
+    """Mean score and review count per hotel, unordered (also usable on a stream)."""
     return (
         _scored(reviews, "Hotel_Name")
         .groupBy("Hotel_Name")
         .agg(stats.mean("score").alias("avg_score"), F.count(F.lit(1)).alias("num_reviews"))
-        .orderBy(F.col("avg_score").desc_nulls_last(), F.col("Hotel_Name").asc_nulls_first())
     )
 
 
+def order_hotel_scores(table: DataFrame) -> DataFrame:
+    return table.orderBy(F.col("avg_score").desc_nulls_last(), F.col("Hotel_Name").asc_nulls_first())
+
+
+def hotel_scores(reviews: DataFrame) -> DataFrame:
+    """Mean score and review count per hotel, best first (NULL means last)."""
+    return order_hotel_scores(hotel_score_table(reviews))
+
+
 def hotel_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotel_scores(tables.reviews(spark, data_dir))
 
@@ -46,16 +54,24 @@ ORDER BY avg_score DESC NULLS LAST, Hotel_Name ASC NULLS FIRST
 """
 
 
-def seasonal_scores(reviews: DataFrame) -> DataFrame:
-    """Mean score and count per hotel and month of year, all years pooled."""
+def seasonal_score_table(reviews: DataFrame) -> DataFrame:
+    """Mean score and count per hotel and month of year, unordered (also on a stream)."""
     return (
         reviews.select("Hotel_Name", F.month(parse.review_date()).alias("month"), parse.score().alias("score"))
         .groupBy("Hotel_Name", "month")
         .agg(stats.mean("score").alias("monthly_avg_score"), F.count(F.lit(1)).alias("monthly_num_reviews"))
-        .orderBy(F.col("Hotel_Name").asc_nulls_first(), F.col("month").asc_nulls_first())
     )
 
 
+def order_seasonal_scores(table: DataFrame) -> DataFrame:
+    return table.orderBy(F.col("Hotel_Name").asc_nulls_first(), F.col("month").asc_nulls_first())
+
+
+def seasonal_scores(reviews: DataFrame) -> DataFrame:
+    """Mean score and count per hotel and month of year, all years pooled."""
+    return order_seasonal_scores(seasonal_score_table(reviews))
+
+
 def seasonal_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_scores(tables.reviews(spark, data_dir))
 

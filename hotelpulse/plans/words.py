@@ -38,16 +38,24 @@ def polarity_words(reviews: DataFrame, stop: StopWords, keep: tuple[str, ...] |
 
 # ---------------------------------------------------------------- per hotel
 
-def word_counts(reviews: DataFrame, stop: StopWords, text: str) -> DataFrame:
-    """Occurrences of each word in ``text`` per hotel, ordered by hotel, count desc, word."""
+def word_count_table(reviews: DataFrame, stop: StopWords, text: str) -> DataFrame:
+    """Occurrences of each word in ``text`` per hotel, unordered (also on a stream)."""
     return (
         explode_words(reviews, text, stop, keep=["Hotel_Name"])
         .groupBy("Hotel_Name", "word")
         .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col("Hotel_Name").asc_nulls_first(), F.col("count").desc(), F.col("word").asc())
     )
 
 
+def order_word_counts(table: DataFrame) -> DataFrame:
+    return table.orderBy(F.col("Hotel_Name").asc_nulls_first(), F.col("count").desc(), F.col("word").asc())
+
+
+def word_counts(reviews: DataFrame, stop: StopWords, text: str) -> DataFrame:
+    """Occurrences of each word in ``text`` per hotel, ordered by hotel, count desc, word."""
+    return order_word_counts(word_count_table(reviews, stop, text))
+
+
 def positive_words(reviews: DataFrame, stop: StopWords) -> DataFrame:
     return word_counts(reviews, stop, POSITIVE)
 
