@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hotelpulse import tables
 from hotelpulse.functions import parse
@@ -83,6 +84,25 @@ UNION ALL SELECT 'repeated_rows', (SELECT count(*) FROM hotel_reviews) - (SELECT
 """
 
 
+# Columns and types of a cleaned review (also the shape of an exported document).
+DOCUMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("hotel_name", T.StringType()),
+        T.StructField("hotel_address", T.StringType()),
+        T.StructField("review_date", T.DateType()),
+        T.StructField("reviewer_score", T.DoubleType()),
+        T.StructField("nationality", T.StringType()),
+        T.StructField("positive_review", T.StringType()),
+        T.StructField("negative_review", T.StringType()),
+        T.StructField("positive_words", T.IntegerType()),
+        T.StructField("negative_words", T.IntegerType()),
+        T.StructField("tags", T.ArrayType(T.StringType())),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lng", T.DoubleType()),
+    ]
+)
+
+
 def clean_reviews(reviews: DataFrame, stop: StopWords, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned, typed and enriched reviews; one output row per input row.
 

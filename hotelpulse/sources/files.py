@@ -21,7 +21,15 @@ CSV_WRITE = {
     "encoding": "UTF-8",
 }
 
+# On read, an unquoted empty field is NULL and a quoted "" is empty text. The
+# reader substitutes ``nullValue`` for unquoted empty fields and then turns
+# that value into NULL, so it must differ from "" (which would make quoted
+# empty text NULL too); control characters keep it from matching real text.
+NULL_MARKER = "\u0000\u0001null\u0001\u0000"
+
 CSV_READ = {
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
     "header": "true",
     "quote": '"',
     "escape": '"',

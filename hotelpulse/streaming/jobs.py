@@ -168,22 +168,7 @@ def review_topic_inspect_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOCUMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("hotel_name", T.StringType()),
-        T.StructField("hotel_address", T.StringType()),
-        T.StructField("review_date", T.DateType()),
-        T.StructField("reviewer_score", T.DoubleType()),
-        T.StructField("nationality", T.StringType()),
-        T.StructField("positive_review", T.StringType()),
-        T.StructField("negative_review", T.StringType()),
-        T.StructField("positive_words", T.IntegerType()),
-        T.StructField("negative_words", T.IntegerType()),
-        T.StructField("tags", T.ArrayType(T.StringType())),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("lng", T.DoubleType()),
-    ]
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())] + quality.DOCUMENT_SCHEMA.fields
 )
 
 
