@@ -126,7 +126,9 @@ def rating_anomalies(
 
     The model is a weighted linear regression of a hotel-month's mean score on
     the hotel's mean over its trailing ``baseline_months`` and the month of the
-    year (winter scores run lower), fitted over all hotel-months. A month is
+    year (winter scores run lower), fitted over every hotel-month that has a
+    trailing month. Months with at least ``min_month`` scores and
+    ``min_baseline`` trailing scores are then checked; one is
     anomalous when its residual, in units of the standard error of a mean of
     that many reviews (the hotel's own review-level spread), is below
     ``z_threshold``.
@@ -157,9 +159,19 @@ def rating_anomalies(
     )
     b_mean = stats.ratio_from(F.col("b_total"), F.col("b_n"))
     b_var = F.col("b_squares").cast("double") / F.col("b_n") - b_mean * b_mean
-    usable = framed.where((F.col("n") >= min_month) & (F.col("b_n") >= min_baseline)).select(
+    history = framed.where(F.col("b_n") > 0).select(
         "*", b_mean.alias("baseline_avg"), F.sqrt(F.greatest(b_var, F.lit(0.01))).alias("spread")
     )
+    out_cols = [
+        "Hotel_Name",
+        "period",
+        F.col("n").alias("month_scored"),
+        "month_avg",
+        F.col("prediction").alias("expected_avg"),
+        "baseline_avg",
+        (F.col("month_avg") - F.col("prediction")).alias("residual"),
+        "z_score",
+    ]
     features = Pipeline(
         stages=[
             OneHotEncoder(inputCols=["moy"], outputCols=["moy_vec"], dropLast=True),
@@ -167,22 +179,15 @@ def rating_anomalies(
             LinearRegression(featuresCol="features", labelCol="month_avg", weightCol="n", regParam=0.0),
         ]
     )
-    fitted = features.fit(usable).transform(usable)
-    z = (F.col("month_avg") - F.col("prediction")) / (F.col("spread") / F.sqrt(F.col("n")))
-    return (
-        fitted.withColumn("z_score", z)
-        .where(F.col("z_score") <= F.lit(z_threshold))
-        .select(
-            "Hotel_Name",
-            "period",
-            F.col("n").alias("month_scored"),
-            "month_avg",
-            F.col("prediction").alias("expected_avg"),
-            "baseline_avg",
-            (F.col("month_avg") - F.col("prediction")).alias("residual"),
-            "z_score",
-        )
+    if history.limit(2).count() < 2:
+        # nothing to learn from: no hotel month has an earlier month to compare with
+        empty = history.withColumn("prediction", F.lit(None).cast("double")).withColumn("z_score", F.lit(None).cast("double"))
+        return empty.where(F.lit(False)).select(*out_cols)
+    fitted = features.fit(history).transform(
+        history.where((F.col("n") >= min_month) & (F.col("b_n") >= min_baseline))
     )
+    z = (F.col("month_avg") - F.col("prediction")) / (F.col("spread") / F.sqrt(F.col("n")))
+    return fitted.withColumn("z_score", z).where(F.col("z_score") <= F.lit(z_threshold)).select(*out_cols)
 
 
 def rating_anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
