@@ -70,3 +70,12 @@ def write_json(df: DataFrame, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV with its header and column types inferred from the data.
+
+    Inference reads the input once more before the real read; prefer an
+    explicit schema for large or repeated loads.
+    """
+    return spark.read.options(**CSV_READ).option("inferSchema", "true").csv(path)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 
@@ -87,3 +88,26 @@ class SnapshotTable:
                 return spark.createDataFrame([], self.schema)
             return None
         return spark.read.parquet(f"{self.path}/{BATCH}={ids[-1]}")
+
+
+def start_csv_sink(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream of plain rows to CSV files with a header (exactly once via the sink log).
+
+    Aggregates go through :class:`ChangelogTable` or :class:`SnapshotTable`
+    instead: the file sink accepts only append mode.
+    """
+    writer = (
+        rows.writeStream.outputMode("append")
+        .format("csv")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_console(view: DataFrame, rows: int = 20, mode: str = "complete", trigger: dict | None = None) -> StreamingQuery:
+    """Print a streaming result to the driver's console after every batch, cells untruncated."""
+    writer = view.writeStream.outputMode(mode).format("console").option("numRows", str(rows)).option("truncate", "false")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
