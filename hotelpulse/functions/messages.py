@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hotelpulse.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
@@ -32,9 +33,15 @@ def is_json_object(text: Column) -> Column:
     return as_map(text).isNotNull()
 
 
-def review_struct(text: Column) -> Column:
-    """The review record of a JSON text, as a struct of 17 strings."""
-    return F.from_json(text, REVIEW_SCHEMA)
+def review_struct(text: Column, fields: tuple[str, ...] | list[str] = REVIEW_COLUMNS) -> Column:
+    """The review record of a JSON text, as a struct of strings.
+
+    Asking only for the ``fields`` a job reads keeps the parser from building
+    the long review texts when they are not needed.
+    """
+    wanted = set(fields)
+    schema = REVIEW_SCHEMA if wanted == set(REVIEW_COLUMNS) else T.StructType([f for f in REVIEW_SCHEMA.fields if f.name in wanted])
+    return F.from_json(text, schema)
 
 
 def review_fields(text: Column, prefix: str = "r") -> list[Column]:

@@ -43,10 +43,18 @@ LATE_AFTER_SECONDS = 600
 
 # ---------------------------------------------------------------- decoding
 
-def decode(messages: DataFrame) -> DataFrame:
-    """partition, offset, timestamp and the 17 review fields of every record."""
-    parsed = messages.select("partition", "offset", "timestamp", msg.review_struct(msg.value_text("value")).alias("r"))
-    return parsed.select("partition", "offset", "timestamp", *[F.col("r").getField(c).alias(c) for c in REVIEW_COLUMNS])
+def decode(messages: DataFrame, fields: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
+    """partition, offset, timestamp and the review fields of every record.
+
+    A job that reads few fields names them, so the JSON parser skips the rest.
+    """
+    parsed = messages.select("partition", "offset", "timestamp", msg.review_struct(msg.value_text("value"), tuple(fields)).alias("r"))
+    return parsed.select("partition", "offset", "timestamp", *[F.col("r").getField(c).alias(c) for c in fields])
+
+
+SCORE_FIELDS = ("Hotel_Name", "Reviewer_Score")
+SEASON_FIELDS = ("Hotel_Name", "Review_Date", "Reviewer_Score")
+TEXT_FIELDS = ("Hotel_Name", "Positive_Review", "Negative_Review")
 
 
 def _writer(df: DataFrame, mode: str, checkpoint: str, trigger: dict, name: str):
@@ -199,12 +207,11 @@ def start_review_dashboard(source: DataFrame, stop: StopWords, out: str, checkpo
     Four update-mode aggregates, each with its own checkpoint and changelog
     output, so each can be restarted or rebuilt on its own.
     """
-    reviews = decode(source)
     outputs = {
-        "hotel_scores": (scores.hotel_score_table(reviews), ["Hotel_Name"]),
-        "positive_words": (words.word_count_table(reviews, stop, words.POSITIVE), ["Hotel_Name", "word"]),
-        "negative_words": (words.word_count_table(reviews, stop, words.NEGATIVE), ["Hotel_Name", "word"]),
-        "seasonal_scores": (scores.seasonal_score_table(reviews), ["Hotel_Name", "month"]),
+        "hotel_scores": (scores.hotel_score_table(decode(source, SCORE_FIELDS)), ["Hotel_Name"]),
+        "positive_words": (words.word_count_table(decode(source, TEXT_FIELDS), stop, words.POSITIVE), ["Hotel_Name", "word"]),
+        "negative_words": (words.word_count_table(decode(source, TEXT_FIELDS), stop, words.NEGATIVE), ["Hotel_Name", "word"]),
+        "seasonal_scores": (scores.seasonal_score_table(decode(source, SEASON_FIELDS)), ["Hotel_Name", "month"]),
     }
     return {
         name: _changelog(df, ChangelogTable(f"{out}/{name}", keys), checkpoint, trigger, name)
@@ -249,17 +256,17 @@ def _keyed_job(spark: SparkSession, data_dir: str, job: str, build: Callable[[Da
 
 def stream_nationality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keyed_job(
-        spark, data_dir, "stream_nationality_scores", lambda s: scores.nationality_scores(decode(s)), ["nationality"]
+        spark, data_dir, "stream_nationality_scores", lambda s: scores.nationality_scores(decode(s, ("Reviewer_Nationality", "Reviewer_Score"))), ["nationality"]
     ).select("nationality", "num_reviews", "avg_score")
 
 
 def stream_review_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed_job(spark, data_dir, "stream_review_volume", lambda s: trends.review_volume(decode(s)), ["period"])
+    return _keyed_job(spark, data_dir, "stream_review_volume", lambda s: trends.review_volume(decode(s, ("Review_Date",))), ["period"])
 
 
 def stream_geo_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keyed_job(
-        spark, data_dir, "stream_geo_distribution", lambda s: scores.geo_distribution(decode(s)), ["lat_cell", "lng_cell"]
+        spark, data_dir, "stream_geo_distribution", lambda s: scores.geo_distribution(decode(s, ("lat", "lng", "Reviewer_Score"))), ["lat_cell", "lng_cell"]
     ).select("lat_cell", "lng_cell", "num_reviews", "avg_score")
 
 
@@ -275,7 +282,7 @@ def hourly_hotel_activity(reviews: DataFrame) -> DataFrame:
 
 def stream_hourly_hotel_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keyed_job(
-        spark, data_dir, "stream_hourly_hotel_activity", lambda s: hourly_hotel_activity(decode(s)), ["hour_start", "Hotel_Name"]
+        spark, data_dir, "stream_hourly_hotel_activity", lambda s: hourly_hotel_activity(decode(s, SCORE_FIELDS)), ["hour_start", "Hotel_Name"]
     ).select("hour_start", "Hotel_Name", "num_reviews", "avg_score")
 
 
@@ -318,7 +325,7 @@ def stream_deduplicated_hotel_scores_job(spark: SparkSession, data_dir: str) ->
         spark,
         data_dir,
         "stream_deduplicated_hotel_scores",
-        lambda s: scores.hotel_score_table(decode(distinct_payloads(s))),
+        lambda s: scores.hotel_score_table(decode(distinct_payloads(s), SCORE_FIELDS)),
         ["Hotel_Name"],
     ).select("Hotel_Name", "avg_score", "num_reviews")
 
@@ -330,7 +337,7 @@ def stream_word_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFram
         spark,
         data_dir,
         "stream_word_count_upsert",
-        lambda s: words.word_count_table(decode(s), stop, words.POSITIVE),
+        lambda s: words.word_count_table(decode(s, TEXT_FIELDS), stop, words.POSITIVE),
         ["Hotel_Name", "word"],
     ).select("Hotel_Name", "word", "count")
 
@@ -378,7 +385,7 @@ def kpi_from_hotels(per_hotel: DataFrame) -> DataFrame:
 def stream_kpi_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline row kept current: the state is one row per hotel, the view one row."""
     return _snapshot_job(
-        spark, data_dir, "stream_kpi_overview", lambda s: _per_hotel_figures(decode(s)), kpi_from_hotels
+        spark, data_dir, "stream_kpi_overview", lambda s: _per_hotel_figures(decode(s, SCORE_FIELDS)), kpi_from_hotels
     )
 
 
@@ -392,7 +399,7 @@ def trend_from_months(months: DataFrame) -> DataFrame:
 
 def stream_rating_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot_job(
-        spark, data_dir, "stream_rating_trend", lambda s: _monthly_figures(decode(s)), trend_from_months
+        spark, data_dir, "stream_rating_trend", lambda s: _monthly_figures(decode(s, ("Review_Date", "Reviewer_Score"))), trend_from_months
     )
 
 
@@ -417,7 +424,7 @@ def stream_trending_keywords_job(spark: SparkSession, data_dir: str) -> DataFram
         spark,
         data_dir,
         "stream_trending_keywords",
-        lambda s: _monthly_word_counts(decode(s), stop),
+        lambda s: _monthly_word_counts(decode(s, ("Review_Date", "Positive_Review", "Negative_Review")), stop),
         words.trending_from_counts,
     )
 
@@ -463,7 +470,7 @@ def start_keyword_leaderboards(source: DataFrame, stop: StopWords, out: str, che
     def write(changed: DataFrame, batch_id: int) -> None:
         snap.write(merge_top(snap.read(changed.sparkSession, before=batch_id), changed, ["polarity"], size), batch_id)
 
-    return _foreach(_pair_counts(decode(source), stop), "update", checkpoint, trigger, "leaderboards", write)
+    return _foreach(_pair_counts(decode(source, TEXT_FIELDS), stop), "update", checkpoint, trigger, "leaderboards", write)
 
 
 def keyword_leaderboard_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,7 +488,7 @@ def start_top_words_per_hotel(source: DataFrame, stop: StopWords, out: str, chec
     def write(changed: DataFrame, batch_id: int) -> None:
         snap.write(merge_top(snap.read(changed.sparkSession, before=batch_id), changed, ["Hotel_Name", "polarity"], k), batch_id)
 
-    return _foreach(_pair_counts(decode(source), stop), "update", checkpoint, trigger, "top_words", write)
+    return _foreach(_pair_counts(decode(source, TEXT_FIELDS), stop), "update", checkpoint, trigger, "top_words", write)
 
 
 def stream_top_words_per_hotel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +505,7 @@ def start_approx_leaderboard(source: DataFrame, stop: StopWords, out: str, check
     of distinct pairs; each batch merges into it and re-reads the top n.
     """
     snap = SnapshotTable(out)
-    reviews = decode(source)
+    reviews = decode(source, ("Hotel_Name", "Positive_Review"))
     pairs = words.explode_words(reviews, words.POSITIVE, stop, keep=["Hotel_Name"]).select(
         F.to_json(F.array("Hotel_Name", "word")).alias("pair")
     )
