@@ -59,5 +59,10 @@ class StopWords:
 
 
 def explode_words(df: DataFrame, text: str, stop: StopWords, keep: list[str] | tuple[str, ...] = (), name: str = "word") -> DataFrame:
-    """One row per word occurrence of ``text``, carrying the ``keep`` columns."""
-    return df.select(*keep, F.explode(stop.words_of(text)).alias(name))
+    """One row per word occurrence of ``text``, carrying the ``keep`` columns.
+
+    Exploding all tokens and then filtering keeps the stop-word test in
+    generated code (an ``InSet`` lookup), which is markedly faster than
+    filtering inside the array with a lambda.
+    """
+    return df.select(*keep, F.explode(tokens(text)).alias(name)).where(~stop.is_stop(F.col(name)))

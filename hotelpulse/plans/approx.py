@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hotelpulse import tables
 from hotelpulse.functions import parse
-from hotelpulse.functions.text import StopWords, explode_words
+from hotelpulse.functions.text import StopWords, explode_words, tokens
 
 # Frequent-items sketch size; its count error is below 3.5 / size of all occurrences.
 TOP_K_TRACKED = 8192
@@ -48,9 +48,10 @@ def approx_hotel_median_score_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distinct_words_per_hotel(reviews: DataFrame, stop: StopWords, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate number of distinct words per hotel over both texts; exactly 0 without words."""
-    words = F.concat(stop.words_of("Positive_Review"), stop.words_of("Negative_Review"))
-    exploded = reviews.select("Hotel_Name", F.explode_outer(words).alias("word"))
-    return exploded.groupBy("Hotel_Name").agg(F.approx_count_distinct("word", rsd).alias("approx_distinct_words"))
+    all_tokens = F.concat(tokens("Positive_Review"), tokens("Negative_Review"))
+    exploded = reviews.select("Hotel_Name", F.explode_outer(all_tokens).alias("token"))
+    word = F.when(~stop.is_stop(F.col("token")), F.col("token"))
+    return exploded.groupBy("Hotel_Name").agg(F.approx_count_distinct(word, rsd).alias("approx_distinct_words"))
 
 
 def approx_distinct_words_per_hotel_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ when its checked size allows and the review side never moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotelpulse import tables
-from hotelpulse.functions.text import StopWords
+from hotelpulse.functions.text import StopWords, tokens
 from hotelpulse.operators import ranking
 from hotelpulse.plans import sql
 
@@ -38,24 +38,29 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
 
     Ties go to Hotel_Name, Review_Date, Positive_Review, Negative_Review
     ascending with NULL first; a review stored twice is two results.
+
+    Plan: review tokens meet the (broadcast) term table map-side, so only
+    occurrences of searched words leave their task; the per-(request, review)
+    aggregate then runs over matches only. Per request, the reviews whose hit
+    count ties or beats the ``n``-th best are the only candidates that need
+    their text columns, which are joined back for the final tie-break.
     """
     ids = reviews.select(F.monotonically_increasing_id().alias("review_id"), *RESULT_COLUMNS)
-    occurrences = (
-        ids.select("review_id", F.explode(F.concat(stop.words_of("Positive_Review"), stop.words_of("Negative_Review"))).alias("word"))
-        .groupBy("review_id", "word")
-        .agg(F.count(F.lit(1)).alias("occ"))
-    )
     terms = request_terms(requests, stop)
     if terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
+    occurrences = ids.select(
+        "review_id", F.explode(F.concat(tokens("Positive_Review"), tokens("Negative_Review"))).alias("word")
+    )
     matched = (
         occurrences.join(terms, occurrences.word == terms.term)
         .groupBy("request_id", "review_id", "n_terms")
-        .agg(F.count(F.lit(1)).alias("found"), F.sum("occ").alias("hits"))
+        .agg(F.size(F.collect_set("term")).alias("found"), F.count(F.lit(1)).alias("hits"))
         .where(F.col("found") == F.col("n_terms"))
-        .select("request_id", "review_id", "hits")
     )
-    with_cols = matched.join(ids, "review_id")
+    by_hits = Window.partitionBy("request_id").orderBy(F.col("hits").desc())
+    candidates = matched.withColumn("hit_rank", F.rank().over(by_hits)).where(F.col("hit_rank") <= n)
+    with_cols = candidates.select("request_id", "review_id", "hits").join(ids, "review_id")
     order = [F.col("hits").desc()] + [F.col(c).asc_nulls_first() for c in RESULT_COLUMNS]
     top = ranking.top_k_per_group(with_cols, ["request_id"], order, n)
     return top.select("request_id", F.col("rank").cast("int"), F.col("hits").cast("bigint"), *RESULT_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hotelpulse import tables
 from hotelpulse.functions import parse
-from hotelpulse.functions.text import StopWords, explode_words
+from hotelpulse.functions.text import StopWords, explode_words, tokens
 from hotelpulse.operators import ranking, series, stats
 from hotelpulse.plans import sql
 
@@ -29,11 +29,12 @@ def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StopWords]:
 def polarity_words(reviews: DataFrame, stop: StopWords, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """One row per word occurrence in either text, with its polarity, from one scan."""
     both = F.array(
-        F.struct(F.lit("positive").alias("polarity"), stop.words_of(POSITIVE).alias("words")),
-        F.struct(F.lit("negative").alias("polarity"), stop.words_of(NEGATIVE).alias("words")),
+        F.struct(F.lit("positive").alias("polarity"), tokens(POSITIVE).alias("words")),
+        F.struct(F.lit("negative").alias("polarity"), tokens(NEGATIVE).alias("words")),
     )
     sides = reviews.select(*keep, F.inline(both))
-    return sides.select(*keep, "polarity", F.explode("words").alias("word"))
+    exploded = sides.select(*keep, "polarity", F.explode("words").alias("word"))
+    return exploded.where(~stop.is_stop(F.col("word")))
 
 
 # ---------------------------------------------------------------- per hotel
@@ -220,12 +221,13 @@ WHERE rank <= 5
 def word_score_association(reviews: DataFrame, stop: StopWords, min_reviews: int = 20) -> DataFrame:
     """Mean score of the reviews whose text of each polarity contains each word."""
     both = F.array(
-        F.struct(F.lit("positive").alias("polarity"), F.array_distinct(stop.words_of(POSITIVE)).alias("words")),
-        F.struct(F.lit("negative").alias("polarity"), F.array_distinct(stop.words_of(NEGATIVE)).alias("words")),
+        F.struct(F.lit("positive").alias("polarity"), F.array_distinct(tokens(POSITIVE)).alias("words")),
+        F.struct(F.lit("negative").alias("polarity"), F.array_distinct(tokens(NEGATIVE)).alias("words")),
     )
     sides = reviews.select(parse.score().alias("score"), F.inline(both))
     per_word = (
         sides.select("score", "polarity", F.explode("words").alias("word"))
+        .where(~stop.is_stop(F.col("word")))
         .groupBy("polarity", "word")
         .agg(F.count(F.lit(1)).alias("num_reviews"), stats.mean("score").alias("avg_score"))
     )
@@ -247,12 +249,14 @@ FROM u GROUP BY polarity, word HAVING count(*) >= 20
 def hotel_vocabulary_size(reviews: DataFrame, stop: StopWords) -> DataFrame:
     """Distinct words and word occurrences per hotel over both texts; 0 without words.
 
-    ``explode_outer`` keeps one NULL-word row for a review without words, so
-    every hotel survives to the second aggregate without a join back.
+    ``explode_outer`` keeps a NULL row for a review without tokens and stop
+    words become NULL, so every hotel survives to the second aggregate
+    without a join back, and NULLs are not counted.
     """
-    words = F.concat(stop.words_of(POSITIVE), stop.words_of(NEGATIVE))
+    all_tokens = F.concat(tokens(POSITIVE), tokens(NEGATIVE))
+    exploded = reviews.select("Hotel_Name", F.explode_outer(all_tokens).alias("token"))
     per_word = (
-        reviews.select("Hotel_Name", F.explode_outer(words).alias("word"))
+        exploded.select("Hotel_Name", F.when(~stop.is_stop(F.col("token")), F.col("token")).alias("word"))
         .groupBy("Hotel_Name", "word")
         .agg(F.count("word").alias("n"))
     )
