@@ -54,6 +54,12 @@ def encode_review(columns: tuple[str, ...] = REVIEW_COLUMNS) -> Column:
     """One review row as a compact JSON object, keys in table order, NULL as null.
 
     Non-ASCII text is written as is; only quotes, backslashes and control
-    characters are escaped.
+    characters are escaped: newline and tab as \\n and \\t, every other
+    control character as \\u00XX. The JSON writer's short forms for carriage
+    return, backspace and form feed are rewritten; an escaped backslash
+    followed by one of those letters is left alone.
     """
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    for short, code in (("r", "000D"), ("b", "0008"), ("f", "000C")):
+        text = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\" + short, "$1\\\\u" + code)
+    return text

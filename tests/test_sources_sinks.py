@@ -57,3 +57,19 @@ def test_decoding_rules(spark):
         ("B", None, None, True),
         (None, None, None, False),
     ]
+
+
+def test_feed_escapes_control_characters_as_codes(spark):
+    import json
+
+    from hotelpulse.tables import REVIEW_SCHEMA
+
+    # made-up cells with control characters and a literal backslash before 'r'
+    cells = ["a\rb", "c\bd", "e\ff", "g\x01h", "line\nbreak\ttab", "back\\rslash", "café 很好", None]
+    row = tuple(cells[i % len(cells)] for i in range(17))
+    df = spark.createDataFrame([row], REVIEW_SCHEMA)
+    value = df.select(msg.encode_review().alias("v")).first().v
+    assert "\\r" not in value.replace("\\\\", "") and "\\u000D" in value and "\\u0008" in value and "\\u000C" in value
+    assert "\\n" in value and "\\t" in value and "café 很好" in value
+    assert ", " not in value.split('"Hotel_Address"')[0]
+    assert tuple(json.loads(value).values()) == row
