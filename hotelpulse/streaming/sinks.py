@@ -30,7 +30,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def finished_batches(spark: SparkSession, path: str) -> list[int]:
+COMPACTED = "compacted"
+
+
+def finished_batches(spark: SparkSession, path: str, prefix: str = BATCH) -> list[int]:
     """Batch ids under ``path`` whose folder holds a finished write."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
@@ -38,7 +41,7 @@ def finished_batches(spark: SparkSession, path: str) -> list[int]:
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(BATCH + "="):
+        if status.isDirectory() and name.startswith(prefix + "="):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
                 ids.append(int(name.split("=", 1)[1]))
@@ -57,18 +60,43 @@ class ChangelogTable:
         changed.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: for each key, its row from the newest batch that wrote it."""
-        ids = finished_batches(spark, self.path)
-        if not ids:
+        """The current table: for each key, its row from the newest batch that wrote it.
+
+        Reading starts from the newest compacted copy, if any, and only merges
+        the batches written after it.
+        """
+        base = finished_batches(spark, self.path, COMPACTED)
+        since = base[-1] if base else -1
+        ids = [i for i in finished_batches(spark, self.path) if i > since]
+        parts = []
+        if base:
+            parts.append(spark.read.parquet(f"{self.path}/{COMPACTED}={since}").withColumn(BATCH, F.lit(since)))
+        for i in ids:
+            parts.append(spark.read.parquet(f"{self.path}/{BATCH}={i}").withColumn(BATCH, F.lit(i)))
+        if not parts:
             if self.schema is None:
                 raise FileNotFoundError(f"no finished batch under {self.path}")
             return spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/{BATCH}={i}" for i in ids]
-        rows = spark.read.option("basePath", self.path).parquet(*paths)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return latest.select(*self.keys, *[F.col("v")[c].alias(c) for c in values])
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as one compacted copy; later reads start from it.
+
+        Run it between batches (e.g. from a scheduled job); batch folders stay
+        in place but are no longer read. Returns the batch id it covers.
+        """
+        ids = finished_batches(spark, self.path)
+        if not ids:
+            return None
+        current = self.read(spark)
+        current.write.mode("overwrite").parquet(f"{self.path}/{COMPACTED}={ids[-1]}")
+        return ids[-1]
+
 
 class SnapshotTable:
     """A small view rewritten whole after every batch; readers take the newest."""

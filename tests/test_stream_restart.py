@@ -73,3 +73,16 @@ def test_block_scan_matches_single_block(spark, odd):
     small = scan.max_before(m, "partition", "offset", "timestamp", block=7)
     whole = scan.max_before(m, "partition", "offset", "timestamp", block=1 << 40)
     _same(small, whole)
+
+
+def test_changelog_compaction_keeps_the_table(spark):
+    from hotelpulse.streaming.sinks import ChangelogTable
+
+    path = os.path.join(tempfile.mkdtemp(prefix="changelog-"), "t")
+    table = ChangelogTable(path, ["k"])
+    table.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "k string, v long"), 0)
+    table.write(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    assert table.compact(spark) == 1
+    table.write(spark.createDataFrame([("b", 5), (None, 3)], "k string, v long"), 2)
+    got = {r.k: r.v for r in table.read(spark).collect()}
+    assert got == {"a": 2, "b": 5, None: 3}
