@@ -1,4 +1,4 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the reports' SQL checks.
+"""SQL fragments (DuckDB dialect) shared by the reports' SQL checks.
 
 The reports' own SQL texts sit beside their Spark code; these fragments spell
 out the parsing rules once so every check parses cells the same way.

@@ -1,4 +1,4 @@
-"""Score reports against their reference SQL, on regular and on dirty data."""
+"""Score reports against their SQL statements, on regular and on dirty data."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Monthly volume and trend reports against their reference SQL."""
+"""Monthly volume and trend reports against their SQL statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Word reports against their reference SQL, plus the tokenizer's rules."""
+"""Word reports against their SQL statements, plus the tokenizer's rules."""
 
 from __future__ import annotations
 
