@@ -60,6 +60,9 @@ def encode_review(columns: tuple[str, ...] = REVIEW_COLUMNS) -> Column:
     followed by one of those letters is left alone.
     """
     text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    rewritten = text
     for short, code in (("r", "000D"), ("b", "0008"), ("f", "000C")):
-        text = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\" + short, "$1\\\\u" + code)
-    return text
+        rewritten = F.regexp_replace(rewritten, r"(?<!\\)((?:\\\\)*)\\" + short, "$1\\\\u" + code)
+    # the regex only runs on the rare rows that hold a backslash before r, b or f
+    suspect = text.contains("\\r") | text.contains("\\b") | text.contains("\\f")
+    return F.when(suspect, rewritten).otherwise(text)
