@@ -34,7 +34,7 @@ from hotelpulse.functions.text import StopWords
 from hotelpulse.operators import ranking, scan, stats
 from hotelpulse.plans import approx, quality, scores, trends, words
 from hotelpulse.sources import topic
-from hotelpulse.streaming.sinks import ChangelogTable, SnapshotTable
+from hotelpulse.streaming.sinks import ChangelogTable, SnapshotTable, finished_batches
 from hotelpulse.tables import REVIEW_COLUMNS
 
 DRAIN = {"availableNow": True}
@@ -135,6 +135,19 @@ def quarantine_split(messages: DataFrame) -> DataFrame:
     )
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value_text", T.StringType()),
+    ]
+    + [T.StructField(c, T.StringType()) for c in REVIEW_COLUMNS]
+)
+
+
 def start_invalid_message_quarantine(source: DataFrame, out: str, checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
     """Route each record to the valid table or the quarantine, in one write per batch.
 
@@ -149,8 +162,12 @@ def start_invalid_message_quarantine(source: DataFrame, out: str, checkpoint: st
 
 
 def read_quarantine(spark: SparkSession, out: str, kind: str = "quarantine") -> DataFrame:
-    rows = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
-    return rows.where(F.col("kind") == kind)
+    """Records of one kind from every finished batch ('valid' or 'quarantine')."""
+    ids = finished_batches(spark, out)
+    if not ids:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA).drop("kind")
+    rows = spark.read.option("basePath", out).parquet(*[f"{out}/batch_id={i}" for i in ids])
+    return rows.where(F.col("kind") == kind).drop("kind", "batch_id")
 
 
 def invalid_message_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:

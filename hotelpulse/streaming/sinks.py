@@ -68,18 +68,19 @@ class ChangelogTable:
         base = finished_batches(spark, self.path, COMPACTED)
         since = base[-1] if base else -1
         ids = [i for i in finished_batches(spark, self.path) if i > since]
-        parts = []
-        if base:
-            parts.append(spark.read.parquet(f"{self.path}/{COMPACTED}={since}").withColumn(BATCH, F.lit(since)))
-        for i in ids:
-            parts.append(spark.read.parquet(f"{self.path}/{BATCH}={i}").withColumn(BATCH, F.lit(i)))
-        if not parts:
+        if not base and not ids:
             if self.schema is None:
                 raise FileNotFoundError(f"no finished batch under {self.path}")
             return spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        parts = []
+        if ids:
+            # one scan over every newer batch folder; the folder name gives batch_id
+            paths = [f"{self.path}/{BATCH}={i}" for i in ids]
+            parts.append(spark.read.option("basePath", self.path).parquet(*paths))
+        if base:
+            compacted = spark.read.parquet(f"{self.path}/{COMPACTED}={since}").withColumn(BATCH, F.lit(since))
+            parts.append(compacted.select(*parts[0].columns) if parts else compacted)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in rows.columns if c not in self.keys and c != BATCH]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return latest.select(*self.keys, *[F.col("v")[c].alias(c) for c in values])

@@ -111,3 +111,35 @@ def test_approx_leaderboard_bounds(spark, data_dir):
     for k, c in exact.items():
         if c > cut + 0.002 * total:
             assert k in est
+
+
+def _python_reason(value):
+    import json
+
+    if value is None:
+        return "not_json"
+    text = bytes(value).decode("utf-8", errors="replace")
+    try:
+        obj, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\r\n"))
+    except ValueError:
+        return "not_json"
+    if not isinstance(obj, dict):
+        return "not_json"
+    hotel = obj.get("Hotel_Name")
+    if hotel is None:
+        return "no_hotel"
+    if isinstance(hotel, str) and hotel.strip(" ") == "":
+        return "no_hotel"
+    return None
+
+
+def test_quarantine_matches_brute_force(spark, data_dir, tmp_path):
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    source = jobs.topic.read_topic_files(spark, tables.messages_path(data_dir))
+    jobs.drain([jobs.start_invalid_message_quarantine(source, out, cp)])
+    bad = {(r.partition, r.offset): r.reason for r in jobs.read_quarantine(spark, out).collect()}
+    good = {(r.partition, r.offset) for r in jobs.read_quarantine(spark, out, "valid").collect()}
+    records = tables.messages(spark, data_dir).select("partition", "offset", "value").collect()
+    assert not (good & set(bad)) and len(good) + len(bad) == len(records)
+    expected = {(r.partition, r.offset): _python_reason(r.value) for r in records}
+    assert {k: v for k, v in expected.items() if v} == bad
