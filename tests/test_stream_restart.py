@@ -86,3 +86,17 @@ def test_changelog_compaction_keeps_the_table(spark):
     table.write(spark.createDataFrame([("b", 5), (None, 3)], "k string, v long"), 2)
     got = {r.k: r.v for r in table.read(spark).collect()}
     assert got == {"a": 2, "b": 5, None: 3}
+
+
+def test_landing_writes_each_record_once_across_restart(spark, odd):
+    base = tempfile.mkdtemp(prefix="landing-")
+    topic_dir, out, cp = (os.path.join(base, p) for p in ("topic", "out", "cp"))
+    _write_slices(spark, odd, topic_dir, [0])
+    jobs.drain([jobs.start_message_decode(topic.read_topic_files(spark, topic_dir, 1), out, cp)])
+    _write_slices(spark, odd, topic_dir, [1, 2])
+    jobs.drain([jobs.start_message_decode(topic.read_topic_files(spark, topic_dir, 1), out, cp)])
+    landed = spark.read.parquet(out)
+    total = tables.messages(spark, odd).count()
+    assert landed.count() == total
+    assert landed.select("partition", "offset").distinct().count() == total
+    _same(landed, jobs.decode(tables.messages(spark, odd)))
