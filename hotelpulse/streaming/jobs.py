@@ -21,6 +21,9 @@ or counted twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,7 @@ from hotelpulse.functions.text import StopWords
 from hotelpulse.operators import ranking, scan, stats
 from hotelpulse.plans import approx, quality, scores, trends, words
 from hotelpulse.sources import topic
-from hotelpulse.streaming.sinks import ChangelogTable, SnapshotTable, finished_batches
+from hotelpulse.streaming.sinks import ChangelogTable, MonthVersions, SnapshotTable, finished_batches
 from hotelpulse.tables import REVIEW_COLUMNS
 
 DRAIN = {"availableNow": True}
@@ -73,6 +76,21 @@ def _changelog(df: DataFrame, table: ChangelogTable, checkpoint: str, trigger: d
     return _foreach(df, "update", checkpoint, trigger, name, table.write)
 
 
+@contextmanager
+def persisted(batch: DataFrame):
+    """Keep a micro-batch cached while a sink reads it more than once.
+
+    Without it every action on the batch re-runs the batch's whole plan
+    (source read, decoding, aggregation). Lost cache blocks are recomputed
+    from the batch's lineage.
+    """
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def drain(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait until every query has processed all available input; raise its failure."""
     for q in queries:
@@ -430,20 +448,96 @@ def _monthly_word_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     )
 
 
-def stream_trending_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trending words recomputed over the full monthly counts after every batch.
+def _months_around(periods: list, before: int, after: int) -> list:
+    out = set()
+    for p in periods:
+        for k in range(-before, after + 1):
+            y, m = divmod(p.year * 12 + p.month - 1 + k, 12)
+            out.add(p.replace(year=y, month=m + 1, day=1))
+    return sorted(out)
+
+
+MONTH_COUNTS = T.StructType(
+    [
+        T.StructField("polarity", T.StringType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("period", T.DateType()),
+    ]
+)
+TRENDING = T.StructType(
+    [
+        T.StructField("polarity", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("rise", T.LongType()),
+        T.StructField("period", T.DateType()),
+    ]
+)
+
 
-    A rise can shrink when the month before gains counts, so the ranking is
-    rebuilt from the complete (polarity, word, month) counts each time.
+def start_trending_keywords(source: DataFrame, stop: StopWords, out: str, checkpoint: str, k: int = 5, trigger: dict = DRAIN) -> StreamingQuery:
+    """Trending words kept current by re-ranking only the months a batch can change.
+
+    Counts per (polarity, word, month) come from an update-mode aggregate;
+    each batch merges its changed counts into a count table partitioned by
+    month, writing new versions of only the months it touched. A count
+    change in month m moves the rises of m and m+1, so only those months are
+    ranked again, from the counts of m-1..m+1. Counts are absolute totals and
+    a batch reads only versions older than itself, so a replayed batch writes
+    the same months again.
     """
+    counts_table = MonthVersions(f"{out}/counts", MONTH_COUNTS)
+    ranks_table = MonthVersions(f"{out}/rankings", TRENDING)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as changed:
+            rank_months(changed, batch_id)
+
+    def rank_months(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        touched = [r.period for r in changed.select("period").distinct().collect()]
+        if not touched:
+            return
+        stored = counts_table.read(spark, _months_around(touched, 1, 1), before=batch_id)
+        fresh = changed.select(*MONTH_COUNTS.fieldNames())
+        kept = stored.where(F.col("period").isin(touched)).join(
+            fresh.select("polarity", "word", "period"), ["polarity", "word", "period"], "left_anti"
+        )
+        updated = kept.unionByName(fresh)
+        counts_table.write(updated, batch_id)
+        around = stored.where(~F.col("period").isin(touched)).unionByName(updated)
+        rerank = _months_around(touched, 0, 1)
+        ranked = words.trending_from_counts(around.withColumn("midx", parse.month_index(F.col("period"))), k)
+        # one placeholder row per re-ranked month, so a month whose rankings
+        # all lapsed still gets a new (empty) version
+        placeholders = spark.createDataFrame([(p,) for p in rerank], "period date").select(
+            F.lit(None).cast("string").alias("polarity"),
+            F.lit(None).cast("int").alias("rank"),
+            F.lit(None).cast("string").alias("word"),
+            F.lit(None).cast("long").alias("count"),
+            F.lit(None).cast("long").alias("rise"),
+            "period",
+        )
+        fresh_ranks = ranked.where(F.col("period").isin(rerank)).select(*TRENDING.fieldNames())
+        ranks_table.write(fresh_ranks.unionByName(placeholders), batch_id)
+
+    counts = _monthly_word_counts(decode(source, ("Review_Date", "Positive_Review", "Negative_Review")), stop)
+    return _foreach(counts.drop("midx"), "update", checkpoint, trigger, "trending", write)
+
+
+def read_trending(spark: SparkSession, out: str) -> DataFrame:
+    ranks = MonthVersions(f"{out}/rankings", TRENDING).read(spark)
+    return ranks.where(F.col("rank").isNotNull()).select("period", "polarity", "rank", "word", "count", "rise")
+
+
+def stream_trending_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending words per month and polarity, kept current from the review topic."""
+    out, cp = _run(spark, "stream_trending_keywords")
     stop = StopWords(tables.stop_words(spark, data_dir))
-    return _snapshot_job(
-        spark,
-        data_dir,
-        "stream_trending_keywords",
-        lambda s: _monthly_word_counts(decode(s, ("Review_Date", "Positive_Review", "Negative_Review")), stop),
-        words.trending_from_counts,
-    )
+    drain([start_trending_keywords(_source(spark, data_dir), stop, out, cp)])
+    return read_trending(spark, out)
 
 
 # ---------------------------------------------------------------- incremental rankings
@@ -599,7 +693,8 @@ def start_late_records(source: DataFrame, out: str, checkpoint: str, trigger: di
 
     def write(batch: DataFrame, batch_id: int) -> None:
         previous = snap.read(batch.sparkSession, before=batch_id)
-        snap.write(late_records(batch, previous), batch_id)
+        with persisted(batch) as rows:
+            snap.write(late_records(rows, previous), batch_id)
 
     return _foreach(source.select("partition", "offset", "timestamp"), "append", checkpoint, trigger, "late_records", write)
 

@@ -140,3 +140,63 @@ def start_console(view: DataFrame, rows: int = 20, mode: str = "complete", trigg
     """Print a streaming result to the driver's console after every batch, cells untruncated."""
     writer = view.writeStream.outputMode(mode).format("console").option("numRows", str(rows)).option("truncate", "false")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+class MonthVersions:
+    """A table partitioned by month whose months are rewritten by later batches.
+
+    Batch N writes the months it changed as version N (``period=P/v=N``) and
+    never touches older versions, so it can read them while it writes, and a
+    replay of batch N rewrites only version N. The current table takes, for
+    every month, its newest version.
+    """
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _versions(self, spark: SparkSession, period) -> list[int]:
+        fs, folder = _fs(spark, f"{self.path}/period={period}")
+        if not fs.exists(folder):
+            return []
+        found = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v="):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def _months(self, spark: SparkSession) -> list[str]:
+        fs, root = _fs(spark, self.path)
+        if not fs.exists(root):
+            return []
+        return [
+            st.getPath().getName()[len("period="):]
+            for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith("period=")
+        ]
+
+    def read(self, spark: SparkSession, periods=None, before: int | None = None) -> DataFrame:
+        """Newest version of each month (of ``periods``, older than batch ``before``)."""
+        wanted = [str(p) for p in periods] if periods is not None else self._months(spark)
+        paths = []
+        for p in wanted:
+            versions = [v for v in self._versions(spark, p) if before is None or v < before]
+            if versions:
+                paths.append(f"{self.path}/period={p}/v={versions[-1]}")
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        with_version = T.StructType(self.schema.fields + [T.StructField("v", T.IntegerType())])
+        rows = spark.read.schema(with_version).option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.schema.fieldNames())
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write the months present in ``df`` as version ``batch_id``, one file set per month."""
+        (
+            df.withColumn("v", F.lit(batch_id))
+            .repartition("period")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period", "v")
+            .parquet(self.path)
+        )

@@ -100,3 +100,15 @@ def test_landing_writes_each_record_once_across_restart(spark, odd):
     assert landed.count() == total
     assert landed.select("partition", "offset").distinct().count() == total
     _same(landed, jobs.decode(tables.messages(spark, odd)))
+
+
+def test_trending_keywords_over_batches_and_restart(spark, sf001):
+    base = tempfile.mkdtemp(prefix="trending-")
+    topic_dir, out, cp = (os.path.join(base, p) for p in ("topic", "out", "cp"))
+    stop = StopWords(tables.stop_words(spark, sf001))
+    _write_slices(spark, sf001, topic_dir, [0, 1])
+    jobs.drain([jobs.start_trending_keywords(topic.read_topic_files(spark, topic_dir, 1), stop, out, cp)])
+    _write_slices(spark, sf001, topic_dir, [2])
+    jobs.drain([jobs.start_trending_keywords(topic.read_topic_files(spark, topic_dir, 1), stop, out, cp)])
+    expected = words.trending_keywords(jobs.decode(tables.messages(spark, sf001)), stop)
+    _same(jobs.read_trending(spark, out), expected)
