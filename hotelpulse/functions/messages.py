@@ -44,12 +44,6 @@ def review_struct(text: Column, fields: tuple[str, ...] | list[str] = REVIEW_COL
     return F.from_json(text, schema)
 
 
-def review_fields(text: Column, prefix: str = "r") -> list[Column]:
-    """The 17 review columns decoded from a JSON text."""
-    rec = review_struct(text)
-    return [rec.getField(c).alias(c) for c in REVIEW_COLUMNS]
-
-
 def encode_review(columns: tuple[str, ...] = REVIEW_COLUMNS) -> Column:
     """One review row as a compact JSON object, keys in table order, NULL as null.
 

@@ -77,11 +77,3 @@ def tags(c: Column | str = "Tags") -> Column:
     """
     pieces = F.regexp_extract_all(_col(c), F.lit(r"'([^']*)'"), 1)
     return F.filter(F.transform(pieces, lambda p: F.trim(p)), lambda p: p != "")
-
-
-def exact_mean(value: Column) -> Column:
-    """Mean of a decimal column as a double, NULL when there are no values.
-
-    The sum is exact, so the result is identical however rows are partitioned.
-    """
-    return F.sum(value).cast("double") / F.count(value)
