@@ -10,7 +10,7 @@ when its checked size allows and the review side never moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotelpulse import tables
@@ -43,11 +43,14 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
     occurrences of searched words leave their task; the per-(request, review)
     aggregate then runs over matches only. Per request, the reviews whose hit
     count ties or beats the ``n``-th best are the only candidates that need
-    their text columns, which are joined back for the final tie-break.
+    their text columns, which are joined back for the final tie-break. The
+    per-request cut-off table has at most one row per request, bounded by the
+    same size check as the terms.
     """
     ids = reviews.select(F.monotonically_increasing_id().alias("review_id"), *RESULT_COLUMNS)
     terms = request_terms(requests, stop)
-    if terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS:
+    small = terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS
+    if small:
         terms = F.broadcast(terms)
     occurrences = ids.select(
         "review_id", F.explode(F.concat(tokens("Positive_Review"), tokens("Negative_Review"))).alias("word")
@@ -58,8 +61,14 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
         .agg(F.size(F.collect_set("term")).alias("found"), F.count(F.lit(1)).alias("hits"))
         .where(F.col("found") == F.col("n_terms"))
     )
-    by_hits = Window.partitionBy("request_id").orderBy(F.col("hits").desc())
-    candidates = matched.withColumn("hit_rank", F.rank().over(by_hits)).where(F.col("hit_rank") <= n)
+    # per request, the hit count of its n-th best review; every review at or
+    # above it (ties included) is a candidate. A filter, not a window, so a
+    # request matching millions of tied reviews keeps them spread over tasks.
+    best = ranking.top_k_per_group(matched.select("request_id", "hits"), ["request_id"], [F.col("hits").desc()], n)
+    cut = best.groupBy("request_id").agg(F.min("hits").alias("cut"))
+    if small:
+        cut = F.broadcast(cut)
+    candidates = matched.join(cut, "request_id").where(F.col("hits") >= F.col("cut"))
     with_cols = candidates.select("request_id", "review_id", "hits").join(ids, "review_id")
     order = [F.col("hits").desc()] + [F.col(c).asc_nulls_first() for c in RESULT_COLUMNS]
     top = ranking.top_k_per_group(with_cols, ["request_id"], order, n)

@@ -85,3 +85,43 @@ def test_approx_distinct_words(spark, request, folder):
         assert abs(a - e) <= 0.3 * e
         within10 += abs(a - e) <= 0.1 * e
     assert within10 >= 0.95 * len(exact)
+
+
+def test_search_with_heavy_ties_matches_brute_force(spark):
+    import re
+
+    from hotelpulse.functions.text import StopWords
+
+    # made-up reviews: most hold "noise" once (a tie at the cut-off), a few twice, some none
+    rows = []
+    for i in range(240):
+        hotel = None if i % 17 == 0 else f"Hotel {i % 9}"
+        date = f"{1 + i % 12}/{1 + i % 27}/2022"
+        pos = "quiet room" if i % 5 else "noise NOISE again"
+        neg = "street noise" if i % 3 else None
+        rows.append((hotel, date, pos, neg))
+    rows += rows[:6]  # repeated reviews are separate results
+    reviews = spark.createDataFrame(rows, "Hotel_Name string, Review_Date string, Positive_Review string, Negative_Review string")
+    requests = spark.createDataFrame(
+        [(1, "noise"), (2, "Street noise"), (3, "the"), (4, "quiet ROOM"), (4, "quiet ROOM")], "request_id long, terms string"
+    )
+    stop = StopWords(spark.createDataFrame([("the",)], "word string"))
+    got = [tuple(r) for r in search.search_reviews(reviews, requests, stop).orderBy("request_id", "rank").collect()]
+
+    def words(t):
+        return [w for w in re.findall("[a-z0-9_]+", (t or "").lower()) if w != "the"]
+
+    expected = []
+    for rid, text in [(1, "noise"), (2, "Street noise"), (3, "the"), (4, "quiet ROOM")]:
+        terms = set(words(text))
+        if not terms:
+            continue
+        hits = []
+        for r in rows:
+            ws = words(r[2]) + words(r[3])
+            if terms <= set(ws):
+                hits.append((sum(ws.count(t) for t in terms), r))
+        key = lambda h: (-h[0], *[(x is not None, x or "") for x in h[1]])
+        for rank, (h, r) in enumerate(sorted(hits, key=key)[:20], start=1):
+            expected.append((rid, rank, h, *r))
+    assert got == expected
