@@ -305,8 +305,15 @@ def stream_geo_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame
     ).select("lat_cell", "lng_cell", "num_reviews", "avg_score")
 
 
-def hourly_hotel_activity(reviews: DataFrame) -> DataFrame:
-    """Records and mean score per hotel and UTC hour of the record timestamp."""
+def hourly_hotel_activity(reviews: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Records and mean score per hotel and UTC hour of the record timestamp.
+
+    With no ``watermark`` every record counts in its hour however late it
+    arrives, and the state keeps every (hour, hotel). A watermark such as
+    "6 hours" lets Spark drop hours that old and ignore records later still.
+    """
+    if watermark:
+        reviews = reviews.withWatermark("timestamp", watermark)
     scored = reviews.select(
         F.date_trunc("hour", F.col("timestamp")).alias("hour_start"), "Hotel_Name", parse.score().alias("score")
     )
@@ -321,12 +328,16 @@ def stream_hourly_hotel_activity_job(spark: SparkSession, data_dir: str) -> Data
     ).select("hour_start", "Hotel_Name", "num_reviews", "avg_score")
 
 
-def message_rate(messages: DataFrame, minutes: int = 10) -> DataFrame:
+def message_rate(messages: DataFrame, minutes: int = 10, watermark: str | None = None) -> DataFrame:
     """Records, undecodable records and payload bytes per window of record time.
 
-    No watermark: a record stamped long before others still counts in its own
-    window. State holds one row per window, i.e. it grows with elapsed time.
+    With no ``watermark`` a record stamped long before others still counts in
+    its own window, and the state holds one row per window, growing with
+    elapsed time. A watermark bounds the state at the cost of ignoring
+    records later than it.
     """
+    if watermark:
+        messages = messages.withWatermark("timestamp", watermark)
     not_json = msg.as_map(msg.value_text("value")).isNull()
     windowed = messages.groupBy(F.window("timestamp", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("num_records"),
@@ -342,17 +353,18 @@ def stream_message_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distinct_payloads(messages: DataFrame) -> DataFrame:
+def distinct_payloads(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Records with identical value bytes kept once, wherever and whenever they arrive.
 
     The state keeps one SHA-256 digest per distinct payload rather than the
-    payload itself.
+    payload itself. With a ``watermark`` (e.g. "7 days") a payload re-sent
+    within that delay is still dropped and older digests expire, bounding
+    the state; without one, digests are kept for good.
     """
-    return (
-        messages.where(F.col("value").isNotNull())
-        .withColumn("digest", F.sha2(F.col("value"), 256))
-        .dropDuplicates(["digest"])
-    )
+    digested = messages.where(F.col("value").isNotNull()).withColumn("digest", F.sha2(F.col("value"), 256))
+    if watermark:
+        return digested.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["digest"])
+    return digested.dropDuplicates(["digest"])
 
 
 def stream_deduplicated_hotel_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,20 @@ def test_quarantine_matches_brute_force(spark, data_dir, tmp_path):
     assert not (good & set(bad)) and len(good) + len(bad) == len(records)
     expected = {(r.partition, r.offset): _python_reason(r.value) for r in records}
     assert {k: v for k, v in expected.items() if v} == bad
+
+
+def test_watermark_options_keep_results_when_nothing_is_late(spark, sf0001, tmp_path):
+    from hotelpulse.sources import topic
+    from hotelpulse.streaming.sinks import ChangelogTable
+
+    source = topic.read_topic_files(spark, tables.messages_path(sf0001))
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    query = jobs._changelog(jobs.message_rate(source, watermark="1000 days"), ChangelogTable(out, ["window_start"]), cp, jobs.DRAIN, "rate")
+    jobs.drain([query])
+    same(ChangelogTable(out, ["window_start"]).read(spark).select("window_start", "num_records", "num_undecodable", "num_bytes"),
+         jobs.message_rate(tables.messages(spark, sf0001)))
+    deduped = jobs.distinct_payloads(topic.read_topic_files(spark, tables.messages_path(sf0001)), watermark="1000 days")
+    q = deduped.writeStream.format("memory").queryName("dedup_check").trigger(availableNow=True).start()
+    jobs.drain([q])
+    expected = tables.messages(spark, sf0001).where(F.col("value").isNotNull()).select("value").distinct().count()
+    assert spark.table("dedup_check").count() == expected
