@@ -23,7 +23,6 @@ from hotelpulse import tables, workspace
 from hotelpulse.functions import parse
 from hotelpulse.functions.text import StopWords
 from hotelpulse.operators import series, stats
-from hotelpulse.plans import trends
 
 MIN_WORDS = 3
 TEST_FROM = datetime.date(2023, 1, 1)
