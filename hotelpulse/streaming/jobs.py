@@ -72,8 +72,13 @@ def _foreach(df: DataFrame, mode: str, checkpoint: str, trigger: dict, name: str
     return _writer(df, mode, checkpoint, trigger, name).foreachBatch(fn).start()
 
 
-def _changelog(df: DataFrame, table: ChangelogTable, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
-    return _foreach(df, "update", checkpoint, trigger, name, table.write)
+# Changelog outputs compact themselves every this many batches, so readers
+# merge at most this many batch folders on top of one compacted copy.
+COMPACT_EVERY = 100
+
+
+def _changelog(df: DataFrame, table: ChangelogTable, checkpoint: str, trigger: dict, name: str, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    return _foreach(df, "update", checkpoint, trigger, name, table.writer(compact_every))
 
 
 @contextmanager
@@ -236,7 +241,9 @@ def review_document_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the dashboard job
 
-def start_review_dashboard(source: DataFrame, stop: StopWords, out: str, checkpoint: str, trigger: dict = DRAIN) -> dict[str, StreamingQuery]:
+def start_review_dashboard(
+    source: DataFrame, stop: StopWords, out: str, checkpoint: str, trigger: dict = DRAIN, compact_every: int | None = COMPACT_EVERY
+) -> dict[str, StreamingQuery]:
     """Hotel scores, positive and negative word counts and seasonal scores, kept current.
 
     Four update-mode aggregates, each with its own checkpoint and changelog
@@ -249,7 +256,7 @@ def start_review_dashboard(source: DataFrame, stop: StopWords, out: str, checkpo
         "seasonal_scores": (scores.seasonal_score_table(decode(source, SEASON_FIELDS)), ["Hotel_Name", "month"]),
     }
     return {
-        name: _changelog(df, ChangelogTable(f"{out}/{name}", keys), checkpoint, trigger, name)
+        name: _changelog(df, ChangelogTable(f"{out}/{name}", keys), checkpoint, trigger, name, compact_every)
         for name, (df, keys) in outputs.items()
     }
 

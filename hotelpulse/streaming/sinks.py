@@ -94,10 +94,24 @@ class ChangelogTable:
         ids = finished_batches(spark, self.path)
         if not ids:
             return None
+        if ids[-1] in finished_batches(spark, self.path, COMPACTED):
+            # already compacted up to this batch (e.g. a replayed batch): the
+            # copy is complete and is what a read would start from
+            return ids[-1]
         current = self.read(spark)
         current.write.mode("overwrite").parquet(f"{self.path}/{COMPACTED}={ids[-1]}")
         return ids[-1]
 
+    def writer(self, compact_every: int | None = None):
+        """A foreachBatch function writing each batch, compacting every ``compact_every`` batches."""
+
+        def write(changed: DataFrame, batch_id: int) -> None:
+            self.write(changed, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                self.compact(changed.sparkSession)
+
+        return write
+
 
 class SnapshotTable:
     """A small view rewritten whole after every batch; readers take the newest."""

@@ -112,3 +112,16 @@ def test_trending_keywords_over_batches_and_restart(spark, sf001):
     jobs.drain([jobs.start_trending_keywords(topic.read_topic_files(spark, topic_dir, 1), stop, out, cp)])
     expected = words.trending_keywords(jobs.decode(tables.messages(spark, sf001)), stop)
     _same(jobs.read_trending(spark, out), expected)
+
+
+def test_dashboard_compacting_every_batch_keeps_results(spark, odd):
+    base = tempfile.mkdtemp(prefix="compacting-")
+    topic_dir, out, cp = (os.path.join(base, p) for p in ("topic", "out", "cp"))
+    stop = StopWords(tables.stop_words(spark, odd))
+    _write_slices(spark, odd, topic_dir, [0, 1, 2])
+    source = topic.read_topic_files(spark, topic_dir, max_files_per_trigger=1)
+    jobs.drain(list(jobs.start_review_dashboard(source, stop, out, cp, compact_every=2).values()))
+    assert any(name.startswith("compacted=") for name in os.listdir(os.path.join(out, "hotel_scores")))
+    decoded = jobs.decode(tables.messages(spark, odd))
+    _same(jobs.read_dashboard(spark, out, "hotel_scores"), scores.hotel_scores(decoded), ordered=True)
+    _same(jobs.read_dashboard(spark, out, "negative_words"), words.negative_words(decoded, stop), ordered=True)
