@@ -321,9 +321,9 @@ def hourly_hotel_activity(reviews: DataFrame, watermark: str | None = None) -> D
     """
     if watermark:
         reviews = reviews.withWatermark("timestamp", watermark)
-    scored = reviews.select(
-        F.date_trunc("hour", F.col("timestamp")).alias("hour_start"), "Hotel_Name", parse.score().alias("score")
-    )
+    # whole UTC hours by epoch arithmetic, whatever the session time zone
+    hour = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+    scored = reviews.select(hour.alias("hour_start"), "Hotel_Name", parse.score().alias("score"))
     return scored.groupBy("hour_start", "Hotel_Name").agg(
         F.count(F.lit(1)).alias("num_reviews"), stats.mean("score").alias("avg_score")
     )

@@ -160,3 +160,20 @@ def test_watermark_options_keep_results_when_nothing_is_late(spark, sf0001, tmp_
     jobs.drain([q])
     expected = tables.messages(spark, sf0001).where(F.col("value").isNotNull()).select("value").distinct().count()
     assert spark.table("dedup_check").count() == expected
+
+
+def test_hours_are_utc_in_any_session_zone(spark):
+    import datetime
+
+    # made-up records stamped at 10:45 UTC; in a +05:30 zone the local hour starts at 10:30 UTC
+    df = spark.createDataFrame(
+        [(datetime.datetime(2024, 1, 15, 10, 45, tzinfo=datetime.timezone.utc), "H", "8.0")],
+        "timestamp timestamp, Hotel_Name string, Reviewer_Score string",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        start = jobs.hourly_hotel_activity(df).select(F.unix_seconds("hour_start")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert start == int(datetime.datetime(2024, 1, 15, 10, 0, tzinfo=datetime.timezone.utc).timestamp())
