@@ -55,9 +55,13 @@ class ChangelogTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        # folders this instance wrote, the only ones it may ever remove
+        self._written: set[int] = set()
+        self._compactions: list[int] = []
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        self._written.add(batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: for each key, its row from the newest batch that wrote it.
@@ -100,15 +104,45 @@ class ChangelogTable:
             return ids[-1]
         current = self.read(spark)
         current.write.mode("overwrite").parquet(f"{self.path}/{COMPACTED}={ids[-1]}")
+        self._compactions.append(ids[-1])
         return ids[-1]
 
-    def writer(self, compact_every: int | None = None):
-        """A foreachBatch function writing each batch, compacting every ``compact_every`` batches."""
+    def retire(self, spark: SparkSession) -> list[str]:
+        """Remove folders this instance wrote that no reader needs any more.
+
+        Only batch folders up to the previous compaction, and compacted copies
+        older than it, are removed: a reader that started from the previous
+        copy reads neither. Folders from other runs are never touched.
+        """
+        if len(self._compactions) < 2:
+            return []
+        keep_from = self._compactions[-2]
+        fs, _ = _fs(spark, self.path)
+        jvm = spark.sparkContext._jvm
+        removed = []
+        for i in sorted(b for b in self._written if b <= keep_from):
+            removed.append(f"{self.path}/{BATCH}={i}")
+            self._written.discard(i)
+        for c in [c for c in self._compactions if c < keep_from]:
+            removed.append(f"{self.path}/{COMPACTED}={c}")
+            self._compactions.remove(c)
+        for folder in removed:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
+        return removed
+
+    def writer(self, compact_every: int | None = None, retire: bool = True):
+        """A foreachBatch function writing each batch, compacting every ``compact_every`` batches.
+
+        With ``retire``, each compaction also removes what the one before made
+        redundant (see :meth:`retire`), so disk use stays bounded within a run.
+        """
 
         def write(changed: DataFrame, batch_id: int) -> None:
             self.write(changed, batch_id)
             if compact_every and (batch_id + 1) % compact_every == 0:
                 self.compact(changed.sparkSession)
+                if retire:
+                    self.retire(changed.sparkSession)
 
         return write
 

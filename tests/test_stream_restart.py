@@ -125,3 +125,21 @@ def test_dashboard_compacting_every_batch_keeps_results(spark, odd):
     decoded = jobs.decode(tables.messages(spark, odd))
     _same(jobs.read_dashboard(spark, out, "hotel_scores"), scores.hotel_scores(decoded), ordered=True)
     _same(jobs.read_dashboard(spark, out, "negative_words"), words.negative_words(decoded, stop), ordered=True)
+
+
+def test_changelog_retires_only_its_own_redundant_folders(spark):
+    from hotelpulse.streaming.sinks import ChangelogTable
+
+    path = os.path.join(tempfile.mkdtemp(prefix="retire-"), "t")
+    # a folder from an earlier run, which this instance must never remove
+    spark.createDataFrame([("z", 9)], "k string, v long").write.parquet(os.path.join(path, "batch_id=0"))
+    table = ChangelogTable(path, ["k"])
+    write = table.writer(compact_every=1)
+    for i, rows in enumerate([[("a", 1)], [("b", 2)], [("a", 3)]], start=1):
+        write(spark.createDataFrame(rows, "k string, v long"), i)
+    names = sorted(os.listdir(path))
+    # after compacting at 3, everything up to the previous compaction (2) is redundant
+    assert "batch_id=0" in names
+    assert not {"batch_id=1", "batch_id=2", "compacted=1"} & set(names)
+    assert {"batch_id=3", "compacted=2", "compacted=3"} <= set(names)
+    assert {r.k: r.v for r in table.read(spark).collect()} == {"a": 3, "b": 2, "z": 9}
