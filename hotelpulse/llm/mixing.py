@@ -65,21 +65,20 @@ def _divide(nodes: DataFrame, parents: list[str]) -> DataFrame:
     )
 
 
-def leaf_budgets(leaves: DataFrame, total: Column, weights: dict[str, Column], epochs: int = EPOCHS) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, share: float, weights: dict[str, Column], epochs: int = EPOCHS) -> DataFrame:
     """(domain, lang, source, tokens, budget) from the tokens of each leaf.
 
-    ``total`` is the whole budget, an expression over the sum of ``tokens``; it is cut to what
-    there is. A weight is relative to siblings and may use the node's ``tokens``; nodes without a
+    The whole budget is a share of all tokens, cut to what there is. A weight is relative to siblings and may use the node's ``tokens``; nodes without a
     positive weight or without tokens get nothing.
     """
     leaves = leaves.filter("tokens > 0")
-    given = leaves.agg(F.sum("tokens").alias("tokens")).select(F.least(total.cast("double"), F.col("tokens") * epochs).alias("given"))
-    above = given
+    total = min(share, epochs) * (leaves.agg(F.sum("tokens")).first()[0] or 0)
+    above = None
     for depth in range(1, len(LEVELS) + 1):
         path = list(LEVELS[:depth])
         nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens")).withColumn("weight", weights[path[-1]].cast("double")).filter("weight > 0")
         nodes = nodes.withColumn("supply", F.col("tokens") * epochs)
-        nodes = nodes.join(above, path[:-1]) if depth > 1 else nodes.crossJoin(F.broadcast(above))  # one row
+        nodes = nodes.withColumn("given", F.lit(float(total))) if above is None else nodes.join(above, path[:-1])
         shared = _divide(nodes, path[:-1])
         above = shared.select(*path, F.col("budget").alias("given"))
     return shared.select(*LEVELS, "tokens", "budget")
@@ -116,7 +115,7 @@ def mix(rows: DataFrame, share: float = 1.0, weights: dict[str, Column] | None =
     """
     # Only sizes are needed to plan; texts are neither stored nor shuffled.
     sizes = common.stored(rows.select(*LEVELS, "id", "tokens"), "mixing")
-    budgets = leaf_budgets(sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), F.col("tokens") * share, weights or default_weights(), epochs)
+    budgets = leaf_budgets(sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), share, weights or default_weights(), epochs)
     cuts = common.stored(leaf_cuts(sizes, common.stored(budgets, "mixing"), seed), "mixing")
     copies = F.col("epochs") + (_draw(seed) <= F.col("cut")).cast("int")
     return rows.filter("tokens > 0").join(cuts, list(LEVELS)).withColumn("copies", copies).drop("epochs", "cut").filter("copies > 0")

@@ -32,7 +32,7 @@ LEAST_AGREEMENT = 0.6
 
 #: A comparing task takes so many texts and words at most; larger groups are cut into blocks, and
 #: every two blocks meet in a task.
-BLOCK_TEXTS, BLOCK_WORDS = 1500, 1_500_000
+BLOCK_TEXTS, BLOCK_WORDS = 500, 1_500_000
 
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
