@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hotelpulse import workspace
 from hotelpulse.llm import boilerplate, bpe, common, mixing, near_copies, quality_ranking
 
 
@@ -51,5 +52,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = common.documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        docs = common.stored(stage(spark, docs, sf_dir), "corpus_pipeline")
+        docs = workspace.stored(stage(spark, docs, sf_dir), "corpus_pipeline")
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotelpulse import tables
+from hotelpulse import tables, workspace
 from hotelpulse.llm import common
 
 #: A line on more than this share of a site's pages is boilerplate...
@@ -57,7 +57,7 @@ def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int =
     null text stays null; a text whose lines all go becomes empty. Repeated rows count as pages
     each and stay repeated.
     """
-    found = common.stored(boilerplate_lines(pages, ratio, least_pages), "boilerplate")
+    found = workspace.stored(boilerplate_lines(pages, ratio, least_pages), "boilerplate")
     listed = found.select(F.col("site").alias("of"), "digests")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("digests", _digest(line)))

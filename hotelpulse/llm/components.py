@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotelpulse.llm import common
+from hotelpulse import workspace
 
 MOST_ROUNDS = 60
 
@@ -25,14 +25,14 @@ def components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of the links (a, b): the smallest node that it is linked
     to, directly or through others. Links to itself leave a node out. Each round shortens all
     paths at once, so rounds grow with the logarithm of the longest path."""
-    links = common.stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "components")
+    links = workspace.stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "components")
     state = _state(links)
     for _ in range(MOST_ROUNDS):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _star(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         small = _star(large)
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(small.select("a", F.col("m").alias("b"))).filter("a != b").distinct()
-        links = common.stored(small, "components")
+        links = workspace.stored(small, "components")
         if (now := _state(links)) == state:
             nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return nodes.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

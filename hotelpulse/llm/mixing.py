@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hotelpulse import workspace
 from hotelpulse.llm import common
 
 LEVELS = ("domain", "lang", "source")
@@ -114,9 +115,9 @@ def mix(rows: DataFrame, share: float = 1.0, weights: dict[str, Column] | None =
     give the same choice, however they are spread over tasks.
     """
     # Only sizes are needed to plan; texts are neither stored nor shuffled.
-    sizes = common.stored(rows.select(*LEVELS, "id", "tokens"), "mixing")
+    sizes = workspace.stored(rows.select(*LEVELS, "id", "tokens"), "mixing")
     budgets = leaf_budgets(sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), share, weights or default_weights(), epochs)
-    cuts = common.stored(leaf_cuts(sizes, common.stored(budgets, "mixing"), seed), "mixing")
+    cuts = workspace.stored(leaf_cuts(sizes, workspace.stored(budgets, "mixing"), seed), "mixing")
     copies = F.col("epochs") + (_draw(seed) <= F.col("cut")).cast("int")
     return rows.filter("tokens > 0").join(cuts, list(LEVELS)).withColumn("copies", copies).drop("epochs", "cut").filter("copies > 0")
 

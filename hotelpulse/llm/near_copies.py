@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotelpulse import workspace
 from hotelpulse.llm import common
 from hotelpulse.llm.components import components
 
@@ -178,9 +179,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     copies of each other. Repeated rows give repeated results; an id shared by different texts
     stands for all of them, in one class.
     """
-    signed = common.stored(_signed(docs), "near_copies")
-    texts = common.stored(signed.groupBy("runs").agg(F.min("id").alias("id"), F.min_by("words", "id").alias("words"), F.min_by("signature", "id").alias("signature")), "near_copies")
-    found = common.stored(_verified(docs, texts, _candidates(texts)), "near_copies")
+    signed = workspace.stored(_signed(docs), "near_copies")
+    texts = workspace.stored(signed.groupBy("runs").agg(F.min("id").alias("id"), F.min_by("words", "id").alias("words"), F.min_by("signature", "id").alias("signature")), "near_copies")
+    found = workspace.stored(_verified(docs, texts, _candidates(texts)), "near_copies")
     classes = components(found.select(F.col("id").alias("a"), F.col("reach").alias("b")))
     links = found.groupBy(F.col("id").alias("copy_of")).agg(F.sum("links").alias("links"))
     return (

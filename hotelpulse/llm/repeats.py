@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotelpulse import workspace
 from hotelpulse.llm import common
 
 #: Repeated units are removed where they add up to so many words in a row.
@@ -85,7 +86,7 @@ def drop_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFra
     the document of the lowest id, at its first place there. Rows of the same id are one document
     to each other and keep the same. Null texts stay null; texts may become empty.
     """
-    found = common.stored(_digests(docs), "repeats")
+    found = workspace.stored(_digests(docs), "repeats")
     # One row for each unit, however many documents share it, and only units that two have.
     first = found.groupBy("unit").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
     later = found.join(first, "unit").filter("id > first").groupBy("id").agg(F.collect_list("unit").alias("elsewhere"))

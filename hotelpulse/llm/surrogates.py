@@ -14,6 +14,7 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotelpulse import workspace
 from hotelpulse.llm import common
 
 MOST_DRAWS = 50
@@ -121,19 +122,19 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, known, new) for entities (kind, known, gender): no two identities of a kind share a
     surrogate, and none gets what is another's real value. Colliding ones draw again, all but the
     smallest."""
-    known = common.stored(entities.groupBy("kind", "known").agg(F.max("gender").alias("gender")), "surrogates")
+    known = workspace.stored(entities.groupBy("kind", "known").agg(F.max("gender").alias("gender")), "surrogates")
     new = surrogate(key, F.col("kind"), F.col("known"), F.col("gender"), F.col("draw"))
-    current = common.stored(known.withColumn("draw", F.lit(0)).withColumn("new", new), "surrogates")
+    current = workspace.stored(known.withColumn("draw", F.lit(0)).withColumn("new", new), "surrogates")
     real = known.select(F.col("kind").alias("k"), F.col("known").alias("real"))
     for _ in range(MOST_DRAWS):
         shared = current.groupBy("kind", "new").agg(F.count("*").alias("n"), F.min("known").alias("keeps")).filter("n > 1")
         clashing = current.join(shared, ["kind", "new"]).filter("known != keeps").select("kind", "known")
         taken = current.join(real, (F.col("kind") == F.col("k")) & (F.lower("new") == F.col("real"))).select("kind", "known")
-        again = common.stored(clashing.unionByName(taken).distinct().withColumn("again", F.lit(1)), "surrogates")
+        again = workspace.stored(clashing.unionByName(taken).distinct().withColumn("again", F.lit(1)), "surrogates")
         if again.isEmpty():
             return current.select("kind", "known", "new")
         redrawn = current.join(again, ["kind", "known"], "left").withColumn("draw", F.col("draw") + F.coalesce("again", F.lit(0)))
-        current = common.stored(redrawn.withColumn("new", F.when(F.col("again") == 1, new).otherwise(F.col("new"))).drop("again"), "surrogates")
+        current = workspace.stored(redrawn.withColumn("new", F.when(F.col("again") == 1, new).otherwise(F.col("new"))).drop("again"), "surrogates")
     raise RuntimeError(f"entities still share surrogates after {MOST_DRAWS} draws")
 
 
@@ -149,7 +150,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     found = docs.filter(has_any).withColumn("same", F.xxhash64("text"))
     mentions = found.select("id", "same", F.posexplode("entities").alias("at", "entity")).withColumn("kind", F.coalesce(kind_of(F.col("entity")), F.lit("card")))
     gender = F.when(F.col("entity").rlike(rf"^(?:{FEMALE_TITLES})\.? "), "f").when(F.col("entity").rlike(rf"^(?:{MALE_TITLES})\.? "), "m")
-    mentions = common.stored(mentions.withColumn("known", identity(F.col("kind"), F.col("entity"))).withColumn("gender", gender), "surrogates")
+    mentions = workspace.stored(mentions.withColumn("known", identity(F.col("kind"), F.col("entity"))).withColumn("gender", gender), "surrogates")
     spelled = in_the_form_of(F.col("entity"), F.col("kind"), F.col("new"))
     new = mentions.join(distinct_surrogates(mentions, key), ["kind", "known"]).select("id", "same", F.struct("at", spelled.alias("new")).alias("new"))
     new = new.groupBy("id", "same").agg(F.array_sort(F.collect_set("new")).alias("new"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotelpulse import tables
+from hotelpulse import tables, workspace
 from hotelpulse.llm import common
 
 NEIGHBOURS = 20
@@ -173,7 +173,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
     there are. An id given to several vectors stands for each of them.
     """
     spark = vectors.sparkSession
-    base = common.stored(distinct_vectors(vectors, k), "vector_search")
+    base = workspace.stored(distinct_vectors(vectors, k), "vector_search")
     count = base.count()
     schema = "query_id long, rank int, vec_id long, score double"
     if not count:
@@ -187,7 +187,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
         for batch in batches:
             yield batch.append_column("leaf", pa.array(shared.value.file(_matrix(batch.column("vector")))))
 
-    filed = common.stored(base.mapInArrow(file, "id long, ids array<long>, vector array<double>, leaf long"), "vector_search")
+    filed = workspace.stored(base.mapInArrow(file, "id long, ids array<long>, vector array<double>, leaf long"), "vector_search")
     leaves = calibrated_visits(tree, filed, k, recall)
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +197,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
 
     # Queries of equal vectors share one search.
     asked = vectors.join(queries, "id").select("id", "vector").join(base.select("vector", F.col("id").alias("query")), "vector").select("id", "query")
-    asked = common.stored(asked.distinct(), "vector_search")
+    asked = workspace.stored(asked.distinct(), "vector_search")
     walks = filed.join(asked.select(F.col("query").alias("id")).distinct(), "id").select("id", "vector").mapInArrow(walk, "query long, vector array<double>, leaves array<long>")
     blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
     members = filed.join(blocks, "leaf").select("leaf", F.pmod(F.xxhash64("id"), "n").cast("int").alias("block"), "ids", "vector")
