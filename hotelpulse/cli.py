@@ -86,6 +86,10 @@ STREAMS: dict[str, Starter] = {
 }
 
 
+# Stream jobs that count no words.
+WITHOUT_STOP_WORDS = ("land", "quarantine", "late-records")
+
+
 def write(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "csv":
         files.write_csv(df, path)
@@ -106,7 +110,8 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     b = sub.add_parser("batch-report", help="write hotel scores, word counts and seasonal scores as CSV")
-    b.add_argument("--data", required=True)
+    b.add_argument("--data", required=True, help="folder with stop_words.parquet and, without --csv, hotel_reviews.parquet")
+    b.add_argument("--csv", help="review CSV with a header, columns in any order")
     b.add_argument("--out", required=True)
 
     s = sub.add_parser("stream", help="run a stream job on the review topic")
@@ -126,13 +131,14 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = parser().parse_args(argv)
+    if args.command == "stream" and args.name not in WITHOUT_STOP_WORDS and not args.stop_words:
+        parser().error(f"stream {args.name} needs --stop-words")
     spark = spark or SparkSession.builder.appName(f"hotelpulse-{args.command}").getOrCreate()
     if args.command == "report":
         write(REPORTS[args.name](spark, args.data), args.out, args.format)
     elif args.command == "batch-report":
-        exports.write_batch_reports(
-            tables.reviews(spark, args.data), StopWords(tables.stop_words(spark, args.data)), args.out
-        )
+        reviews = files.read_review_csv(spark, args.csv) if args.csv else tables.reviews(spark, args.data)
+        exports.write_batch_reports(reviews, StopWords(tables.stop_words(spark, args.data)), args.out)
     else:
         source = (
             topic.read_topic(spark, args.kafka, args.topic)
@@ -146,7 +152,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             jobs.drain(queries)
         else:
             spark.streams.awaitAnyTermination()
-            jobs.drain(queries, 0)
+            jobs.raise_failures(queries)
 
 
 if __name__ == "__main__":

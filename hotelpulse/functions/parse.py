@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 # A plain decimal numeral: optional sign, digits with an optional point, or a
 # point followed by digits. No exponent, no thousands separator, no NaN/Infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # Month/day/four-digit year with one or two digits for month and day.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
-# Scores and coordinates are summed as exact decimals so that means do not
-# depend on the order in which partitions are combined.
-DECIMAL_TYPE = "decimal(18,7)"
+# Scores are summed as exact decimals so that means do not depend on the order
+# in which partitions are combined. A sum has eight more digits to grow into.
+DECIMAL_TYPE = "decimal(30,12)"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,8 +33,10 @@ def decimal(c: Column | str) -> Column:
 
 
 def number(c: Column | str) -> Column:
-    """As :func:`decimal`, as a double."""
-    return decimal(c).cast("double")
+    """Text trimmed of spaces and read as a finite decimal, else NULL, as the nearest double."""
+    t = F.trim(_col(c))
+    x = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(x) < float("inf"), x)
 
 
 def score(c: Column | str = "Reviewer_Score") -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotelpulse import tables, workspace
@@ -42,13 +43,42 @@ def write_batch_reports(reviews: DataFrame, stop: StopWords, out: str) -> dict[s
 
 
 def batch_review_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch job and return the hotel-score report as written."""
-    out = workspace.new_run(spark, "batch_review_report")
+    """Run the batch job and return the hotel-score report as written. The reports of an earlier
+    run on the same data are replaced."""
+    out = workspace.stable(spark, "batch_review_report", data_dir)
     paths = write_batch_reports(tables.reviews(spark, data_dir), StopWords(tables.stop_words(spark, data_dir)), out)
     written = files.read_csv(spark, paths["hotel_scores"], HOTEL_SCORES_SCHEMA)
     return scores.order_hotel_scores(written)
 
 
+def read_batch_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All written reports in one table: (report, Hotel_Name, item, count, avg_score). ``item`` is
+    the word or the month; hotel scores have none, and words have no score."""
+    none = F.lit(None).cast("string")
+    columns = {
+        "hotel_scores": (none, "num_reviews", "avg_score"),
+        "positive_words": (F.col("word"), "count", None),
+        "negative_words": (F.col("word"), "count", None),
+        "seasonal_scores": (F.col("month"), "monthly_num_reviews", "monthly_avg_score"),
+    }
+    out = None
+    for report, (item, count, mean) in columns.items():
+        rows = files.read_csv(spark, paths[report]).select(
+            F.lit(report).alias("report"),
+            "Hotel_Name",
+            item.alias("item"),
+            F.col(count).cast("bigint").alias("count"),
+            (F.col(mean) if mean else none).cast("double").alias("avg_score"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def csv_batch_report(spark: SparkSession, csv: str, stop: StopWords, out: str) -> DataFrame:
+    """The batch job on a review CSV with a header: write the four reports and return their rows."""
+    return read_batch_reports(spark, write_batch_reports(files.read_review_csv(spark, csv), stop, out))
+
+
 def csv_roundtrip(reviews: DataFrame, path: str) -> DataFrame:
     """Write reviews as CSV with a header and read them back, every column as text."""
     files.write_csv(reviews, path)
@@ -69,7 +99,7 @@ def review_feed_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every review to a file-backed topic and return the messages as written."""
     out = workspace.new_run(spark, "review_feed_publish")
     topic.publish_files(feed_messages(tables.reviews(spark, data_dir)), f"{out}/topic")
-    return spark.read.text(f"{out}/topic")
+    return spark.read.parquet(f"{out}/topic").select(F.col("value").cast("string").alias("value"))
 
 
 DOCUMENT_SCHEMA = quality.DOCUMENT_SCHEMA

@@ -63,24 +63,19 @@ def sentiment_pipeline() -> Pipeline:
 def train_sentiment(reviews: DataFrame, stop: StopWords, test_from: datetime.date = TEST_FROM) -> tuple[PipelineModel, DataFrame]:
     """Train on texts dated before ``test_from``; return the model and a one-row evaluation.
 
-    The evaluation counts the training examples and scores the held-out ones
-    in two small aggregates, combined into one row.
+    The texts are read twice: to fit, and to score and count all examples.
     """
     dated = reviews.withColumn("d", parse.review_date()).where(F.col("d").isNotNull())
     examples = text_examples(dated, stop, keep=("d",))
     is_test = F.col("d") >= F.lit(test_from)
-    train = examples.where(~is_test)
-    test = examples.where(is_test)
-    model = sentiment_pipeline().fit(train)
-    scored = model.transform(test)
-    held_out = scored.agg(
-        F.count(F.lit(1)).alias("num_test"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
-    ).first()
-    evaluation = reviews.sparkSession.createDataFrame(
-        [(train.count(), held_out.num_test, held_out.test_accuracy)],
-        "num_train bigint, num_test bigint, test_accuracy double",
+    model = sentiment_pipeline().fit(examples.where(~is_test))
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    counts = model.transform(examples).agg(
+        F.count_if(~is_test).alias("num_train"),
+        F.count_if(is_test).alias("num_test"),
+        F.avg(F.when(is_test, right)).alias("test_accuracy"),
     )
+    evaluation = reviews.sparkSession.createDataFrame([tuple(counts.first())], "num_train bigint, num_test bigint, test_accuracy double")
     return model, evaluation
 
 
@@ -98,11 +93,9 @@ def sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
     path = model_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not workspace.exists(spark, path):
         sentiment_model_job(spark, data_dir)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def hotel_sentiment(reviews: DataFrame, stop: StopWords, model: PipelineModel) -> DataFrame:
@@ -148,10 +141,11 @@ def rating_anomalies(
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("score").alias("total"),
-            F.sum(F.col("score") * F.col("score")).alias("squares"),
+            F.sum(F.pow(F.col("score").cast("double"), 2)).alias("squares"),
         )
         .withColumn("midx", parse.month_index(F.col("period")))
     )
+    months = workspace.stored(months, "rating_anomalies")  # small; fitted on, then scored
     w = series.months_back(["Hotel_Name"], "midx", -baseline_months, -1)
     framed = months.select(
         "Hotel_Name",
@@ -215,13 +209,13 @@ def hotel_locations(reviews: DataFrame) -> DataFrame:
 
 
 def hotel_geo_clusters(
-    reviews: DataFrame, k: int | None = None, k_range: range = range(2, 11), seed: int = 7, parallelism: int = 4
+    reviews: DataFrame, k: int | None = None, seed: int = 7, parallelism: int = 4
 ) -> DataFrame:
     """Hotels grouped into regions by k-means on their coordinates.
 
     Points are placed on the unit sphere so distances do not depend on the
-    longitude. With ``k`` unset, the k with the best silhouette in
-    ``k_range`` is used; hotels are few, so the search is cheap.
+    longitude. With ``k`` unset, the k with the best silhouette is used, of 2
+    to 10 and of ever wider steps up to the root of the number of hotels.
     """
     hotels = hotel_locations(reviews)
     lat_r, lng_r = F.radians("lat"), F.radians("lng")
@@ -231,17 +225,20 @@ def hotel_geo_clusters(
         (F.cos(lat_r) * F.sin(lng_r)).alias("y"),
         F.sin(lat_r).alias("z"),
     )
-    vectors = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points).cache()
+    vectors = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(workspace.stored(points, "hotel_regions"))
     n_hotels = vectors.count()
     if n_hotels == 0:
-        vectors.unpersist()
         return hotels.select("Hotel_Name", "Hotel_Address", "lat", "lng", "num_reviews", F.lit(None).cast("int").alias("cluster"))
-    candidates = [k] if k else [c for c in k_range if c < n_hotels] or [1]
+    sizes = list(range(2, 11))
+    while sizes[-1] * 1.4 <= n_hotels**0.5:
+        sizes.append(int(sizes[-1] * 1.4))
+    candidates = [k] if k else [c for c in sizes if c < n_hotels] or [1]
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
 
     def fit(c: int) -> tuple[float, int, KMeansModel]:
         model = KMeans(k=c, seed=seed, featuresCol="features", maxIter=20).fit(vectors)
-        score = evaluator.evaluate(model.transform(vectors)) if c > 1 else 0.0
+        parted = sum(size > 0 for size in model.summary.clusterSizes) > 1
+        score = evaluator.evaluate(model.transform(vectors)) if parted else -1.0  # hotels all in one place
         return score, -c, model
 
     # candidate fits are independent Spark jobs; running them from a few

@@ -16,13 +16,19 @@ from hotelpulse.tables import REVIEW_COLUMNS
 _ALL = ", ".join(REVIEW_COLUMNS)
 
 
+def _row_digest():
+    """A SHA-256 digest of all 17 columns; a NULL cell differs from an empty one."""
+    return F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)
+
+
 def review_duplicates(reviews: DataFrame) -> DataFrame:
-    """Rows stored more than once (equal in all 17 columns, NULL equal to NULL), with copies."""
-    return (
-        reviews.groupBy(*REVIEW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    """Rows stored more than once (equal in all 17 columns, NULL equal to NULL), with copies.
+
+    Rows are counted by digest, so only the repeated ones are moved whole.
+    """
+    marked = reviews.select(*REVIEW_COLUMNS, _row_digest().alias("digest"))
+    repeated = marked.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return marked.join(repeated, "digest").groupBy(*REVIEW_COLUMNS).agg(F.first("copies").alias("copies"))
 
 
 def review_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,27 +47,25 @@ def _blank(c: str):
 def review_quality_report(reviews: DataFrame) -> DataFrame:
     """How many rows fail each basic check; one row per check.
 
-    Rows are first grouped by all 17 columns, which also yields the repeat
-    count; every other check is a function of the row, so it is summed over
-    the groups weighted by their size, in the same pass.
+    Every check but the last is a function of the row. So rows are counted by
+    their digest and the outcomes of those checks, and only digests are moved.
     """
-    grouped = reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    checks = {
+        "total_rows": F.lit(True),
+        "missing_hotel": _blank("Hotel_Name"),
+        "bad_date": parse.review_date().isNull(),
+        "bad_score": parse.score().isNull(),
+        "missing_text": _blank("Positive_Review") & _blank("Negative_Review"),
+        "missing_coordinates": parse.number("lat").isNull() | parse.number("lng").isNull(),
+    }
+    outcomes = reviews.select(_row_digest().alias("digest"), *[failed.alias(name) for name, failed in checks.items()])
+    grouped = outcomes.groupBy("digest", *checks).agg(F.count(F.lit(1)).alias("n"))
     n = F.col("n")
-
-    def flagged(cond):
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
-
     totals = grouped.agg(
-        flagged(F.lit(True)).alias("total_rows"),
-        flagged(_blank("Hotel_Name")).alias("missing_hotel"),
-        flagged(parse.review_date().isNull()).alias("bad_date"),
-        flagged(parse.score().isNull()).alias("bad_score"),
-        flagged(_blank("Positive_Review") & _blank("Negative_Review")).alias("missing_text"),
-        flagged(parse.decimal("lat").isNull() | parse.decimal("lng").isNull()).alias("missing_coordinates"),
+        *[F.coalesce(F.sum(F.when(F.col(name), n)), F.lit(0)).cast("bigint").alias(name) for name in checks],
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
     )
-    checks = ["total_rows", "missing_hotel", "bad_date", "bad_score", "missing_text", "missing_coordinates", "repeated_rows"]
-    return totals.unpivot([], checks, "check", "num_rows")
+    return totals.unpivot([], [*checks, "repeated_rows"], "check", "num_rows")
 
 
 def review_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,19 +114,19 @@ def clean_reviews(reviews: DataFrame, stop: StopWords, keep: tuple[str, ...] = (
     becomes NULL; the date, score and coordinates are parsed strictly; tags
     become a list and each text gets its word count.
     """
-    pos = parse.clean_text("Positive_Review")
-    neg = parse.clean_text("Negative_Review")
-    return reviews.select(
+    texts = {c: parse.clean_text(c) for c in ("Positive_Review", "Negative_Review")}
+    # Each text is cleaned once here; below it is output and its words are counted.
+    return reviews.withColumns(texts).select(
         *keep,
         parse.clean_text("Hotel_Name").alias("hotel_name"),
         parse.clean_text("Hotel_Address").alias("hotel_address"),
         parse.review_date().alias("review_date"),
         parse.number("Reviewer_Score").alias("reviewer_score"),
         parse.clean_text("Reviewer_Nationality").alias("nationality"),
-        pos.alias("positive_review"),
-        neg.alias("negative_review"),
-        stop.count_words(pos).alias("positive_words"),
-        stop.count_words(neg).alias("negative_words"),
+        F.col("Positive_Review").alias("positive_review"),
+        F.col("Negative_Review").alias("negative_review"),
+        stop.count_words("Positive_Review").alias("positive_words"),
+        stop.count_words("Negative_Review").alias("negative_words"),
         parse.tags().alias("tags"),
         parse.number("lat").alias("lat"),
         parse.number("lng").alias("lng"),
@@ -149,8 +153,8 @@ c AS (
          CASE WHEN Tags IS NOT NULL THEN
            list_filter(list_transform(regexp_extract_all(Tags, '''([^'']*)''', 1), lambda x: trim(x, ' ')), lambda x: x <> '')
          END AS tags,
-         CAST({sql.decimal_of('lat')} AS DOUBLE) AS lat,
-         CAST({sql.decimal_of('lng')} AS DOUBLE) AS lng
+         {sql.number_of('lat')} AS lat,
+         {sql.number_of('lng')} AS lng
   FROM hotel_reviews
 )
 SELECT hotel_name, hotel_address, review_date, reviewer_score, nationality, positive_review, negative_review,

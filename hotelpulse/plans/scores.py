@@ -296,7 +296,7 @@ def geo_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 GEO_DISTRIBUTION_SQL = f"""
 SELECT CAST(floor(lat) AS BIGINT) AS lat_cell, CAST(floor(lng) AS BIGINT) AS lng_cell,
        count(*) AS num_reviews, {sql.mean('s')} AS avg_score
-FROM (SELECT CAST({sql.decimal_of('lat')} AS DOUBLE) AS lat, CAST({sql.decimal_of('lng')} AS DOUBLE) AS lng,
+FROM (SELECT {sql.number_of('lat')} AS lat, {sql.number_of('lng')} AS lng,
              {sql.SCORE} AS s FROM hotel_reviews)
 WHERE lat IS NOT NULL AND lng IS NOT NULL
 GROUP BY 1, 2

@@ -4,8 +4,8 @@ The search runs as an inverted-index join rather than a scan per request:
 reviews are exploded to (review, word, occurrences), request terms to
 (request, term), and the two meet in one equi-join on the word. A review
 matches a request when it holds every term; its hits are the occurrences of
-the terms. The term side is tiny next to the review side, so it is broadcast
-when its checked size allows and the review side never moves.
+the terms. Terms and candidates are stored first, so Spark knows their sizes
+and sends them to the reviews if they are small.
 """
 
 from __future__ import annotations
@@ -13,14 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotelpulse import tables
+from hotelpulse import tables, workspace
 from hotelpulse.functions.text import StopWords, tokens
 from hotelpulse.operators import ranking
 from hotelpulse.plans import sql
 
-# Term tables up to this many rows are broadcast to every task.
-BROADCAST_TERMS = 1_000_000
-
 RESULT_COLUMNS = ("Hotel_Name", "Review_Date", "Positive_Review", "Negative_Review")
 
 
@@ -39,19 +36,18 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
     Ties go to Hotel_Name, Review_Date, Positive_Review, Negative_Review
     ascending with NULL first; a review stored twice is two results.
 
-    Plan: review tokens meet the (broadcast) term table map-side, so only
+    Reviews may bring their own ``review_id``; it must not change from one
+    read to the next.
+
+    Plan: review tokens meet the stored term table map-side, so only
     occurrences of searched words leave their task; the per-(request, review)
     aggregate then runs over matches only. Per request, the reviews whose hit
     count ties or beats the ``n``-th best are the only candidates that need
-    their text columns, which are joined back for the final tie-break. The
-    per-request cut-off table has at most one row per request, bounded by the
-    same size check as the terms.
+    their text columns, which are joined back for the final tie-break.
     """
-    ids = reviews.select(F.monotonically_increasing_id().alias("review_id"), *RESULT_COLUMNS)
-    terms = request_terms(requests, stop)
-    small = terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS
-    if small:
-        terms = F.broadcast(terms)
+    review_id = F.col("review_id") if "review_id" in reviews.columns else F.monotonically_increasing_id()
+    ids = reviews.select(review_id.alias("review_id"), *RESULT_COLUMNS)
+    terms = workspace.stored(request_terms(requests, stop), "search")
     occurrences = ids.select(
         "review_id", F.explode(F.concat(tokens("Positive_Review"), tokens("Negative_Review"))).alias("word")
     )
@@ -66,10 +62,9 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
     # request matching millions of tied reviews keeps them spread over tasks.
     best = ranking.top_k_per_group(matched.select("request_id", "hits"), ["request_id"], [F.col("hits").desc()], n)
     cut = best.groupBy("request_id").agg(F.min("hits").alias("cut"))
-    if small:
-        cut = F.broadcast(cut)
     candidates = matched.join(cut, "request_id").where(F.col("hits") >= F.col("cut"))
-    with_cols = candidates.select("request_id", "review_id", "hits").join(ids, "review_id")
+    candidates = workspace.stored(candidates.select("request_id", "review_id", "hits"), "search")
+    with_cols = candidates.join(ids, "review_id")
     order = [F.col("hits").desc()] + [F.col(c).asc_nulls_first() for c in RESULT_COLUMNS]
     top = ranking.top_k_per_group(with_cols, ["request_id"], order, n)
     return top.select("request_id", F.col("rank").cast("int"), F.col("hits").cast("bigint"), *RESULT_COLUMNS)
@@ -77,7 +72,7 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
 
 def review_search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_reviews(
-        tables.reviews(spark, data_dir),
+        tables.numbered_reviews(spark, data_dir),
         tables.search_requests(spark, data_dir),
         StopWords(tables.stop_words(spark, data_dir)),
     )

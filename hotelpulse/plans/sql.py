@@ -7,7 +7,7 @@ out the parsing rules once so every check parses cells the same way.
 # Reviewer_Score trimmed of spaces, read as a finite plain decimal, else NULL.
 SCORE = (
     "CASE WHEN regexp_full_match(trim(Reviewer_Score, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
-    "THEN TRY_CAST(trim(Reviewer_Score, ' ') AS DECIMAL(18,7)) END"
+    "THEN TRY_CAST(trim(Reviewer_Score, ' ') AS DECIMAL(30,12)) END"
 )
 
 
@@ -15,7 +15,15 @@ def decimal_of(column: str) -> str:
     """A text column trimmed of spaces and read as a finite plain decimal."""
     return (
         f"CASE WHEN regexp_full_match(trim({column}, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
-        f"THEN TRY_CAST(trim({column}, ' ') AS DECIMAL(18,7)) END"
+        f"THEN TRY_CAST(trim({column}, ' ') AS DECIMAL(30,12)) END"
+    )
+
+
+def number_of(column: str) -> str:
+    """As decimal_of, as the nearest double."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({column}, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        f"THEN TRY_CAST(trim({column}, ' ') AS DOUBLE) END"
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotelpulse import tables
+from hotelpulse import tables, workspace
 from hotelpulse.functions import parse
 from hotelpulse.functions.text import StopWords, explode_words, tokens
 from hotelpulse.operators import ranking, series, stats
@@ -283,8 +283,7 @@ def hotel_issue_keywords(reviews: DataFrame, stop: StopWords, min_count: int = 1
     """Complaint words a hotel's guests use far more often than guests of all hotels.
 
     lift = (hotel_count / hotel_total) / (overall_count / overall_total). The
-    hotel and word totals are window sums over the (hotel, word) counts; the
-    overall total is a single number from a column-pruned scan.
+    totals are sums over the (hotel, word) counts, which are stored once.
     """
     named = reviews.where(F.col("Hotel_Name").isNotNull())
     counts = (
@@ -292,7 +291,8 @@ def hotel_issue_keywords(reviews: DataFrame, stop: StopWords, min_count: int = 1
         .groupBy("Hotel_Name", "word")
         .agg(F.count(F.lit(1)).alias("hotel_count"))
     )
-    overall_total = named.agg(F.sum(stop.count_words(NEGATIVE)).alias("t")).first()["t"] or 0
+    counts = workspace.stored(counts, "hotel_issue_keywords")
+    overall_total = counts.agg(F.sum("hotel_count")).first()[0] or 0
     with_totals = counts.select(
         "Hotel_Name",
         "word",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hotelpulse.tables import REVIEW_SCHEMA
+from hotelpulse.tables import REVIEW_COLUMNS
 
 CSV_WRITE = {
     "header": "true",
@@ -59,8 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A review CSV with its header, all 17 columns as text."""
-    return read_csv(spark, path, REVIEW_SCHEMA)
+    """A review CSV, all 17 columns as text, found by their names in the header."""
+    return read_csv(spark, path).select(*REVIEW_COLUMNS)
 
 
 def write_json(df: DataFrame, path: str) -> None:

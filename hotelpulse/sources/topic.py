@@ -59,5 +59,14 @@ def publish(values: DataFrame, servers: str, topic: str = TOPIC) -> None:
 
 
 def publish_files(values: DataFrame, path: str) -> None:
-    """Write a ``value`` column as a file-backed topic folder, one JSON message per line."""
-    values.select(F.col("value").cast("string")).write.mode("overwrite").text(path)
+    """Add a ``value`` column to a file-backed topic as unkeyed messages, one topic partition a task."""
+    place = F.monotonically_increasing_id()  # the task in the upper bits, the row in the lower 33
+    values.select(
+        F.lit(TOPIC).alias("topic"),
+        F.shiftright(place, 33).cast("int").alias("partition"),
+        place.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+    ).write.mode("append").parquet(path)

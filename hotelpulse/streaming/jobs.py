@@ -25,7 +25,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -97,9 +97,19 @@ def persisted(batch: DataFrame):
 
 
 def drain(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait until every query has processed all available input; raise its failure."""
+    """Wait until every query has processed all available input; raise its failure.
+
+    A query that still runs after ``timeout_s`` seconds raises a TimeoutError.
+    """
+    for q in queries:
+        if not q.awaitTermination(timeout_s) and timeout_s is not None:
+            raise TimeoutError(f"stream {q.id} still runs after {timeout_s} s")
+    raise_failures(queries)
+
+
+def raise_failures(queries: Sequence[StreamingQuery]) -> None:
+    """Raise the failure of the first query that failed."""
     for q in queries:
-        q.awaitTermination(timeout_s)
         err = q.exception()
         if err is not None:
             raise RuntimeError(f"stream {q.id} failed: {err}")
@@ -569,12 +579,12 @@ def _pair_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     )
 
 
-def merge_top(previous: DataFrame | None, changed: DataFrame, group: list[str], k: int | Column) -> DataFrame:
+def merge_top(previous: DataFrame | None, changed: DataFrame, group: list[str], k: int | dict[str, int]) -> DataFrame:
     """New top-k per group from the previous top-k and this batch's changed counts.
 
     Counts only grow, so a pair that was outside the previous top-k and did
     not change cannot enter it: the new ranking needs only these candidates,
-    never the full count table.
+    never the full count table. ``k`` may give each polarity its own size.
     """
     cols = ["polarity", "Hotel_Name", "word", "count"]
     candidates = changed.select(*cols)
@@ -582,10 +592,10 @@ def merge_top(previous: DataFrame | None, changed: DataFrame, group: list[str],
         candidates = candidates.unionByName(previous.select(*cols))
     best = candidates.groupBy("polarity", "Hotel_Name", "word").agg(F.max("count").alias("count"))
     order = [F.col("count").desc(), F.col("Hotel_Name").asc_nulls_first(), F.col("word").asc()]
-    limit = k if isinstance(k, int) else 50
-    top = ranking.top_k_per_group(best, group, order, limit)
-    if not isinstance(k, int):
-        top = top.where(F.col("rank") <= k)
+    top = ranking.top_k_per_group(best, group, order, k if isinstance(k, int) else max(k.values()))
+    if isinstance(k, dict):
+        sizes = F.create_map(*[F.lit(x) for size in k.items() for x in size])
+        top = top.where(F.col("rank") <= F.try_element_at(sizes, F.col("polarity")))
     return top.withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -595,10 +605,9 @@ LEADERBOARD_SIZE = {"positive": 50, "negative": 20}
 def start_keyword_leaderboards(source: DataFrame, stop: StopWords, out: str, checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
     """Live leaderboards of (hotel, word) pairs: 50 positive and 20 negative."""
     snap = SnapshotTable(out)
-    size = F.when(F.col("polarity") == "positive", LEADERBOARD_SIZE["positive"]).otherwise(LEADERBOARD_SIZE["negative"])
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        snap.write(merge_top(snap.read(changed.sparkSession, before=batch_id), changed, ["polarity"], size), batch_id)
+        snap.write(merge_top(snap.read(changed.sparkSession, before=batch_id), changed, ["polarity"], LEADERBOARD_SIZE), batch_id)
 
     return _foreach(_pair_counts(decode(source, TEXT_FIELDS), stop), "update", checkpoint, trigger, "leaderboards", write)
 

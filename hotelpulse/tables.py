@@ -8,6 +8,7 @@ delivers them; parsing happens in the jobs, so dirty cells never fail a load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 17 columns of a scraped review, in file order.
@@ -56,6 +57,12 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path(data_dir, "hotel_reviews")).select(*REVIEW_COLUMNS)
 
 
+def numbered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review table with a ``review_id`` that is the same in every read: file and row number."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    return spark.read.parquet(path(data_dir, "hotel_reviews")).select(place.alias("review_id"), *REVIEW_COLUMNS)
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-word list: one lower-case word per row."""
     return spark.read.parquet(path(data_dir, "stop_words"))

@@ -8,11 +8,10 @@ is a fresh temporary folder created and recorded in the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -37,13 +36,24 @@ def root(spark: SparkSession) -> str:
 
 def new_run(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, unique across runs and jobs."""
-    path = f"{root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def stable(spark: SparkSession, job: str, key: str) -> str:
     """A folder that one job reuses across runs for the same key (e.g. a model per dataset)."""
     digest = uuid.uuid5(uuid.NAMESPACE_URL, key).hex
     return f"{root(spark)}/{job}/{digest}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a result that is read more than once, and read it back: it is computed once, and
+    later steps know its size."""
+    path = f"{new_run(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
