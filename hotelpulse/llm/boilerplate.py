@@ -39,6 +39,7 @@ def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int =
     )
     blank = F.xxhash64(F.lit(""))
     often = counts.filter((F.col("pages") >= least_pages) & (F.col("line").isNull() | (F.col("line") != blank)))
+    often = workspace.stored(often, "boilerplate")  # pages are read and cut once for both uses
     # A site's own count, beside those of its lines that could be boilerplate.
     totals = often.filter("line is null").select(F.col("site").alias("of"), F.col("pages").alias("total"))
     return (
