@@ -85,9 +85,9 @@ def page_main_lines(pages: DataFrame) -> DataFrame:
     """(page_id, host, text, dropped): web pages' text without the boilerplate of their host. A
     page whose address has no host belongs to the null host."""
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    return drop_boilerplate(pages.select(F.struct("page_id").alias("row"), host.alias("site"), html_lines(F.col("html")).alias("text"))).select(
-        "row.page_id", F.col("site").alias("host"), "text", "dropped"
-    )
+    lines = pages.select(F.struct("page_id").alias("row"), host.alias("site"), html_lines(F.col("html")).alias("text"))
+    lines = workspace.stored(lines, "page_lines")  # finding a page's lines costs more than reading them
+    return drop_boilerplate(lines).select("row.page_id", F.col("site").alias("host"), "text", "dropped")
 
 
 def page_main_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
