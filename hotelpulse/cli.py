@@ -60,14 +60,14 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "review_quality_report": quality.review_quality_report_job,
     "clean_reviews": quality.clean_reviews_job,
     "first_reviews": quality.first_reviews_job,
-    "review_search": search.review_search_batch_job,
+    "review_search_batch": search.review_search_batch_job,
     "approx_top_keywords": approx.approx_top_keywords_job,
     "approx_hotel_median_score": approx.approx_hotel_median_score_job,
     "approx_distinct_words_per_hotel": approx.approx_distinct_words_per_hotel_job,
     "sentiment_model": learning.sentiment_model_job,
-    "hotel_sentiment": learning.review_sentiment_scoring_job,
-    "rating_anomalies": learning.rating_anomaly_detection_job,
-    "hotel_regions": learning.hotel_geo_clusters_job,
+    "review_sentiment_scoring": learning.review_sentiment_scoring_job,
+    "rating_anomaly_detection": learning.rating_anomaly_detection_job,
+    "hotel_geo_clusters": learning.hotel_geo_clusters_job,
 }
 
 Starter = Callable[[DataFrame, StopWords | None, str, str, dict], list[StreamingQuery]]
@@ -86,8 +86,20 @@ STREAMS: dict[str, Starter] = {
 }
 
 
+def _live(name: str) -> Starter:
+    return lambda s, stop, out, cp, trig: [jobs.start_live_report(name, s, out, cp, stop, trig)]
+
+
+STREAMS |= {name.replace("_", "-"): _live(name) for name in jobs.LIVE_REPORTS}
+
 # Stream jobs that count no words.
-WITHOUT_STOP_WORDS = ("land", "quarantine", "late-records")
+WITHOUT_STOP_WORDS = {"land", "quarantine", "late-records"} | {
+    name.replace("_", "-") for name, report in jobs.LIVE_REPORTS.items() if not report.counts_words
+}
+
+
+def read_reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return files.read_review_csv(spark, args.csv) if args.csv else tables.reviews(spark, args.data)
 
 
 def write(df: DataFrame, path: str, fmt: str) -> None:
@@ -114,6 +126,15 @@ def parser() -> argparse.ArgumentParser:
     b.add_argument("--csv", help="review CSV with a header, columns in any order")
     b.add_argument("--out", required=True)
 
+    f = sub.add_parser("publish", help="send every review to the topic as a JSON message")
+    reviews = f.add_mutually_exclusive_group(required=True)
+    reviews.add_argument("--data", help="folder with hotel_reviews.parquet")
+    reviews.add_argument("--csv", help="review CSV with a header, columns in any order")
+    target = f.add_mutually_exclusive_group(required=True)
+    target.add_argument("--kafka", help="bootstrap servers of the broker")
+    target.add_argument("--topic-files", help="folder to add Parquet files with Kafka record columns to")
+    f.add_argument("--topic", default=topic.TOPIC)
+
     s = sub.add_parser("stream", help="run a stream job on the review topic")
     s.add_argument("name", choices=sorted(STREAMS))
     source = s.add_mutually_exclusive_group(required=True)
@@ -137,8 +158,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "report":
         write(REPORTS[args.name](spark, args.data), args.out, args.format)
     elif args.command == "batch-report":
-        reviews = files.read_review_csv(spark, args.csv) if args.csv else tables.reviews(spark, args.data)
+        reviews = read_reviews(spark, args)
         exports.write_batch_reports(reviews, StopWords(tables.stop_words(spark, args.data)), args.out)
+    elif args.command == "publish":
+        messages = exports.feed_messages(read_reviews(spark, args))
+        if args.kafka:
+            topic.publish(messages, args.kafka, args.topic)
+        else:
+            topic.publish_files(messages, args.topic_files)
     else:
         source = (
             topic.read_topic(spark, args.kafka, args.topic)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 
@@ -294,33 +295,7 @@ def review_dashboard_stream_job(spark: SparkSession, data_dir: str) -> DataFrame
     return read_dashboard(spark, out, "hotel_scores")
 
 
-# ---------------------------------------------------------------- keyed live reports
-
-def _start_keyed(source_df: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
-    return _changelog(source_df, ChangelogTable(out, keys), checkpoint, trigger, name)
-
-
-def _keyed_job(spark: SparkSession, data_dir: str, job: str, build: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
-    out, cp = _run(spark, job)
-    drain([_start_keyed(build(_source(spark, data_dir)), keys, out, cp, DRAIN, job)])
-    return ChangelogTable(out, keys).read(spark)
-
-
-def stream_nationality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed_job(
-        spark, data_dir, "stream_nationality_scores", lambda s: scores.nationality_scores(decode(s, ("Reviewer_Nationality", "Reviewer_Score"))), ["nationality"]
-    ).select("nationality", "num_reviews", "avg_score")
-
-
-def stream_review_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed_job(spark, data_dir, "stream_review_volume", lambda s: trends.review_volume(decode(s, ("Review_Date",))), ["period"])
-
-
-def stream_geo_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed_job(
-        spark, data_dir, "stream_geo_distribution", lambda s: scores.geo_distribution(decode(s, ("lat", "lng", "Reviewer_Score"))), ["lat_cell", "lng_cell"]
-    ).select("lat_cell", "lng_cell", "num_reviews", "avg_score")
-
+# ---------------------------------------------------------------- live reports
 
 def hourly_hotel_activity(reviews: DataFrame, watermark: str | None = None) -> DataFrame:
     """Records and mean score per hotel and UTC hour of the record timestamp.
@@ -339,12 +314,6 @@ def hourly_hotel_activity(reviews: DataFrame, watermark: str | None = None) -> D
     )
 
 
-def stream_hourly_hotel_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed_job(
-        spark, data_dir, "stream_hourly_hotel_activity", lambda s: hourly_hotel_activity(decode(s, SCORE_FIELDS)), ["hour_start", "Hotel_Name"]
-    ).select("hour_start", "Hotel_Name", "num_reviews", "avg_score")
-
-
 def message_rate(messages: DataFrame, minutes: int = 10, watermark: str | None = None) -> DataFrame:
     """Records, undecodable records and payload bytes per window of record time.
 
@@ -364,12 +333,6 @@ def message_rate(messages: DataFrame, minutes: int = 10, watermark: str | None =
     return windowed.select(F.col("w.start").alias("window_start"), "num_records", "num_undecodable", "num_bytes")
 
 
-def stream_message_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed_job(spark, data_dir, "stream_message_rate", message_rate, ["window_start"]).select(
-        "window_start", "num_records", "num_undecodable", "num_bytes"
-    )
-
-
 def distinct_payloads(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Records with identical value bytes kept once, wherever and whenever they arrive.
 
@@ -384,48 +347,6 @@ def distinct_payloads(messages: DataFrame, watermark: str | None = None) -> Data
     return digested.dropDuplicates(["digest"])
 
 
-def stream_deduplicated_hotel_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed_job(
-        spark,
-        data_dir,
-        "stream_deduplicated_hotel_scores",
-        lambda s: scores.hotel_score_table(decode(distinct_payloads(s), SCORE_FIELDS)),
-        ["Hotel_Name"],
-    ).select("Hotel_Name", "avg_score", "num_reviews")
-
-
-def stream_word_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive word counts per hotel stored as a table that each batch merges its changes into."""
-    stop = StopWords(tables.stop_words(spark, data_dir))
-    return _keyed_job(
-        spark,
-        data_dir,
-        "stream_word_count_upsert",
-        lambda s: words.word_count_table(decode(s, TEXT_FIELDS), stop, words.POSITIVE),
-        ["Hotel_Name", "word"],
-    ).select("Hotel_Name", "word", "count")
-
-
-# ---------------------------------------------------------------- views recomputed per batch
-
-def _snapshot_job(
-    spark: SparkSession,
-    data_dir: str,
-    job: str,
-    aggregate: Callable[[DataFrame], DataFrame],
-    view: Callable[[DataFrame], DataFrame],
-    mode: str = "complete",
-) -> DataFrame:
-    out, cp = _run(spark, job)
-    snap = SnapshotTable(out)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        snap.write(view(batch), batch_id)
-
-    drain([_foreach(aggregate(_source(spark, data_dir)), mode, cp, DRAIN, job, write)])
-    return snap.read(spark)
-
-
 def _per_hotel_figures(reviews: DataFrame, threshold: float = 8.0) -> DataFrame:
     scored = reviews.select("Hotel_Name", parse.score().alias("score"))
     return scored.groupBy("Hotel_Name").agg(
@@ -446,26 +367,147 @@ def kpi_from_hotels(per_hotel: DataFrame) -> DataFrame:
     )
 
 
-def stream_kpi_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline row kept current: the state is one row per hotel, the view one row."""
-    return _snapshot_job(
-        spark, data_dir, "stream_kpi_overview", lambda s: _per_hotel_figures(decode(s, SCORE_FIELDS)), kpi_from_hotels
-    )
+def trend_from_months(months: DataFrame) -> DataFrame:
+    return trends._trend(months, [])
+
 
+@dataclass(frozen=True)
+class LiveReport:
+    """A report kept current from the topic.
 
-def _monthly_figures(reviews: DataFrame) -> DataFrame:
-    return trends.monthly(reviews)
+    ``aggregate`` takes the messages and the stop words. Its result is stored by
+    ``keys``, each batch writing only the keys it changed; without keys, the whole
+    aggregate, which must be small, is turned into ``view`` after every batch.
+    """
 
+    aggregate: Callable[[DataFrame, StopWords | None], DataFrame]
+    columns: tuple[str, ...]
+    keys: tuple[str, ...] = ()
+    view: Callable[[DataFrame], DataFrame] | None = None
+    counts_words: bool = False
+
+
+LIVE_REPORTS = {
+    "nationality_scores": LiveReport(
+        lambda m, _: scores.nationality_scores(decode(m, ("Reviewer_Nationality", "Reviewer_Score"))),
+        ("nationality", "num_reviews", "avg_score"),
+        ("nationality",),
+    ),
+    "review_volume": LiveReport(lambda m, _: trends.review_volume(decode(m, ("Review_Date",))), ("period", "num_reviews"), ("period",)),
+    "geo_distribution": LiveReport(
+        lambda m, _: scores.geo_distribution(decode(m, ("lat", "lng", "Reviewer_Score"))),
+        ("lat_cell", "lng_cell", "num_reviews", "avg_score"),
+        ("lat_cell", "lng_cell"),
+    ),
+    "hourly_hotel_activity": LiveReport(
+        lambda m, _: hourly_hotel_activity(decode(m, SCORE_FIELDS)),
+        ("hour_start", "Hotel_Name", "num_reviews", "avg_score"),
+        ("hour_start", "Hotel_Name"),
+    ),
+    "message_rate": LiveReport(
+        lambda m, _: message_rate(m), ("window_start", "num_records", "num_undecodable", "num_bytes"), ("window_start",)
+    ),
+    "deduplicated_hotel_scores": LiveReport(
+        lambda m, _: scores.hotel_score_table(decode(distinct_payloads(m), SCORE_FIELDS)),
+        ("Hotel_Name", "avg_score", "num_reviews"),
+        ("Hotel_Name",),
+    ),
+    "word_counts": LiveReport(
+        lambda m, stop: words.word_count_table(decode(m, TEXT_FIELDS), stop, words.POSITIVE),
+        ("Hotel_Name", "word", "count"),
+        ("Hotel_Name", "word"),
+        counts_words=True,
+    ),
+    # the state is one row per hotel, the view one row
+    "kpi_overview": LiveReport(
+        lambda m, _: _per_hotel_figures(decode(m, SCORE_FIELDS)),
+        ("num_reviews", "avg_score", "satisfaction_index", "num_hotels"),
+        view=kpi_from_hotels,
+    ),
+    "rating_trend": LiveReport(
+        lambda m, _: trends.monthly(decode(m, ("Review_Date", "Reviewer_Score"))),
+        ("period", "num_reviews", "avg_score", "change"),
+        view=trend_from_months,
+    ),
+}
+
+
+def start_live_report(
+    name: str, source: DataFrame, out: str, checkpoint: str, stop: StopWords | None = None, trigger: dict = DRAIN
+) -> StreamingQuery:
+    """Keep one of LIVE_REPORTS current under ``out``; read it with :func:`read_live_report`."""
+    report = LIVE_REPORTS[name]
+    rows = report.aggregate(source, stop)
+    if report.keys:
+        return _changelog(rows, ChangelogTable(out, report.keys), checkpoint, trigger, name)
+    snap = SnapshotTable(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        snap.write(report.view(batch), batch_id)
+
+    return _foreach(rows, "complete", checkpoint, trigger, name, write)
+
+
+def read_live_report(spark: SparkSession, name: str, out: str) -> DataFrame:
+    """The current rows of a live report."""
+    report = LIVE_REPORTS[name]
+    table = ChangelogTable(out, report.keys) if report.keys else SnapshotTable(out)
+    return table.read(spark).select(*report.columns)
+
+
+def _live_report_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    out, cp = _run(spark, f"stream_{name}")
+    stop = StopWords(tables.stop_words(spark, data_dir)) if LIVE_REPORTS[name].counts_words else None
+    drain([start_live_report(name, _source(spark, data_dir), out, cp, stop)])
+    return read_live_report(spark, name, out)
+
+
+def stream_nationality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean score per nationality, kept current from the topic."""
+    return _live_report_job(spark, data_dir, "nationality_scores")
+
+
+def stream_review_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per month of review date, kept current from the topic."""
+    return _live_report_job(spark, data_dir, "review_volume")
+
+
+def stream_geo_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean score per map cell, kept current from the topic."""
+    return _live_report_job(spark, data_dir, "geo_distribution")
+
+
+def stream_hourly_hotel_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and mean score per hotel and hour of arrival."""
+    return _live_report_job(spark, data_dir, "hourly_hotel_activity")
+
+
+def stream_message_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, undecodable records and bytes per ten minutes."""
+    return _live_report_job(spark, data_dir, "message_rate")
+
+
+def stream_deduplicated_hotel_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotel scores that count each distinct payload once."""
+    return _live_report_job(spark, data_dir, "deduplicated_hotel_scores")
 
-def trend_from_months(months: DataFrame) -> DataFrame:
-    return trends._trend(months, [])
+
+def stream_word_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive word counts per hotel, stored as a table that each batch merges its changes into."""
+    return _live_report_job(spark, data_dir, "word_counts")
+
+
+def stream_kpi_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline row, kept current from the topic."""
+    return _live_report_job(spark, data_dir, "kpi_overview")
 
 
 def stream_rating_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _snapshot_job(
-        spark, data_dir, "stream_rating_trend", lambda s: _monthly_figures(decode(s, ("Review_Date", "Reviewer_Score"))), trend_from_months
-    )
+    """Mean score per month and its change, kept current from the topic."""
+    return _live_report_job(spark, data_dir, "rating_trend")
+
 
+# ---------------------------------------------------------------- trending words
 
 def _monthly_word_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     dated = reviews.withColumn("period", parse.month_start(parse.review_date())).where(F.col("period").isNotNull())
@@ -535,7 +577,7 @@ def start_trending_keywords(source: DataFrame, stop: StopWords, out: str, checkp
             fresh.select("polarity", "word", "period"), ["polarity", "word", "period"], "left_anti"
         )
         updated = kept.unionByName(fresh)
-        counts_table.write(updated, batch_id)
+        counts_table.write(updated, batch_id, touched)
         around = stored.where(~F.col("period").isin(touched)).unionByName(updated)
         rerank = _months_around(touched, 0, 1)
         ranked = words.trending_from_counts(around.withColumn("midx", parse.month_index(F.col("period"))), k)
@@ -550,7 +592,7 @@ def start_trending_keywords(source: DataFrame, stop: StopWords, out: str, checkp
             "period",
         )
         fresh_ranks = ranked.where(F.col("period").isin(rerank)).select(*TRENDING.fieldNames())
-        ranks_table.write(fresh_ranks.unionByName(placeholders), batch_id)
+        ranks_table.write(fresh_ranks.unionByName(placeholders), batch_id, rerank)
 
     counts = _monthly_word_counts(decode(source, ("Review_Date", "Positive_Review", "Negative_Review")), stop)
     return _foreach(counts.drop("midx"), "update", checkpoint, trigger, "trending", write)

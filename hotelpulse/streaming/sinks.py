@@ -32,6 +32,16 @@ def _fs(spark: SparkSession, path: str):
 
 COMPACTED = "compacted"
 
+# Versions of a rewritten view that stay on disk: the current one, the one a
+# replayed batch starts from, and some for readers that are still at work.
+KEPT_VERSIONS = 10
+
+
+def _remove(spark: SparkSession, folders: Sequence[str]) -> None:
+    for folder in folders:
+        fs, place = _fs(spark, folder)
+        fs.delete(place, True)
+
 
 def finished_batches(spark: SparkSession, path: str, prefix: str = BATCH) -> list[int]:
     """Batch ids under ``path`` whose folder holds a finished write."""
@@ -117,8 +127,6 @@ class ChangelogTable:
         if len(self._compactions) < 2:
             return []
         keep_from = self._compactions[-2]
-        fs, _ = _fs(spark, self.path)
-        jvm = spark.sparkContext._jvm
         removed = []
         for i in sorted(b for b in self._written if b <= keep_from):
             removed.append(f"{self.path}/{BATCH}={i}")
@@ -126,8 +134,7 @@ class ChangelogTable:
         for c in [c for c in self._compactions if c < keep_from]:
             removed.append(f"{self.path}/{COMPACTED}={c}")
             self._compactions.remove(c)
-        for folder in removed:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
+        _remove(spark, removed)
         return removed
 
     def writer(self, compact_every: int | None = None, retire: bool = True):
@@ -148,14 +155,23 @@ class ChangelogTable:
 
 
 class SnapshotTable:
-    """A small view rewritten whole after every batch; readers take the newest."""
+    """A small view rewritten whole after every batch; readers take the newest.
 
-    def __init__(self, path: str, schema: T.StructType | None = None):
+    Of the versions that one instance writes, the newest ``keep`` stay on disk.
+    Versions from earlier runs are never removed.
+    """
+
+    def __init__(self, path: str, schema: T.StructType | None = None, keep: int = KEPT_VERSIONS):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keep = max(keep, 2)
+        self._written: list[int] = []
 
     def write(self, view: DataFrame, batch_id: int) -> None:
         view.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        self._written = sorted({*self._written, batch_id})
+        _remove(view.sparkSession, [f"{self.path}/{BATCH}={i}" for i in self._written[: -self.keep]])
+        self._written = self._written[-self.keep :]
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The newest finished snapshot (older than ``before`` when given), or None."""
@@ -196,12 +212,16 @@ class MonthVersions:
     Batch N writes the months it changed as version N (``period=P/v=N``) and
     never touches older versions, so it can read them while it writes, and a
     replay of batch N rewrites only version N. The current table takes, for
-    every month, its newest version.
+    every month, its newest version. Of the versions of a month that one
+    instance writes, the newest ``keep`` stay on disk; those from earlier runs
+    are never removed.
     """
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, keep: int = KEPT_VERSIONS):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keep = max(keep, 2)
+        self._written: dict[str, list[int]] = {}
 
     def _versions(self, spark: SparkSession, period) -> list[int]:
         fs, folder = _fs(spark, f"{self.path}/period={period}")
@@ -238,13 +258,20 @@ class MonthVersions:
         rows = spark.read.schema(with_version).option("basePath", self.path).parquet(*paths)
         return rows.select(*self.schema.fieldNames())
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write the months present in ``df`` as version ``batch_id``, one file set per month."""
+    def write(self, df: DataFrame, batch_id: int, periods: Sequence) -> None:
+        """Write the months in ``df``, which ``periods`` lists, as version ``batch_id``.
+
+        Rows are brought together by month; Spark splits large months over tasks.
+        """
         (
             df.withColumn("v", F.lit(batch_id))
-            .repartition("period")
+            .hint("rebalance", "period")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("period", "v")
             .parquet(self.path)
         )
+        for p in map(str, periods):
+            versions = sorted({*self._written.get(p, []), batch_id})
+            _remove(df.sparkSession, [f"{self.path}/period={p}/v={v}" for v in versions[: -self.keep]])
+            self._written[p] = versions[-self.keep :]
