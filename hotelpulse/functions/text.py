@@ -8,6 +8,8 @@ are dropped.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +28,26 @@ def tokens(c: Column | str, pattern: str = WORD_PATTERN) -> Column:
 class StopWords:
     """A stop-word list read from a table.
 
-    A stop-word list is a small dictionary, so it is read once, its size
-    checked, and inlined as a hash-set literal: the filter then runs inside
-    generated code on every executor with no join or shuffle. A table larger
-    than ``INLINE_LIMIT`` is refused rather than pulled to the driver.
+    Rows of words lose their stop words by an anti join (:meth:`drop_from`), for
+    which the list may have any size. Where a row's words stay in an array, the
+    list is part of the expression: it is then read once, on first use, and a
+    list of more than ``limit`` words is refused rather than pulled to the driver.
     """
 
     def __init__(self, words: DataFrame, column: str = "word", limit: int = INLINE_LIMIT):
-        found = (
-            words.select(F.col(column).alias("w"))
-            .where(F.col("w").isNotNull())
-            .distinct()
-            .limit(limit + 1)
-            .collect()
-        )
-        if len(found) > limit:
-            raise ValueError(f"stop-word table holds more than {limit} distinct words")
-        self.words = sorted(r.w for r in found)
+        self.table = words.select(F.col(column).alias("stop_word")).where(F.col("stop_word").isNotNull())
+        self.limit = limit
+
+    @cached_property
+    def words(self) -> list[str]:
+        found = self.table.distinct().limit(self.limit + 1).collect()
+        if len(found) > self.limit:
+            raise ValueError(f"stop-word table holds more than {self.limit} distinct words")
+        return sorted(r.stop_word for r in found)
+
+    def drop_from(self, rows: DataFrame, column: str = "word") -> DataFrame:
+        """The rows whose word is no stop word."""
+        return rows.join(self.table, F.col(column) == F.col("stop_word"), "left_anti")
 
     def is_stop(self, word: Column) -> Column:
         if not self.words:
@@ -59,10 +64,5 @@ class StopWords:
 
 
 def explode_words(df: DataFrame, text: str, stop: StopWords, keep: list[str] | tuple[str, ...] = (), name: str = "word") -> DataFrame:
-    """One row per word occurrence of ``text``, carrying the ``keep`` columns.
-
-    Exploding all tokens and then filtering keeps the stop-word test in
-    generated code (an ``InSet`` lookup), which is markedly faster than
-    filtering inside the array with a lambda.
-    """
-    return df.select(*keep, F.explode(tokens(text)).alias(name)).where(~stop.is_stop(F.col(name)))
+    """One row per word occurrence of ``text``, carrying the ``keep`` columns."""
+    return stop.drop_from(df.select(*keep, F.explode(tokens(text)).alias(name)), name)

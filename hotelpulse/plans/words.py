@@ -34,7 +34,7 @@ def polarity_words(reviews: DataFrame, stop: StopWords, keep: tuple[str, ...] |
     )
     sides = reviews.select(*keep, F.inline(both))
     exploded = sides.select(*keep, "polarity", F.explode("words").alias("word"))
-    return exploded.where(~stop.is_stop(F.col("word")))
+    return stop.drop_from(exploded)
 
 
 # ---------------------------------------------------------------- per hotel
@@ -226,8 +226,7 @@ def word_score_association(reviews: DataFrame, stop: StopWords, min_reviews: int
     )
     sides = reviews.select(parse.score().alias("score"), F.inline(both))
     per_word = (
-        sides.select("score", "polarity", F.explode("words").alias("word"))
-        .where(~stop.is_stop(F.col("word")))
+        stop.drop_from(sides.select("score", "polarity", F.explode("words").alias("word")))
         .groupBy("polarity", "word")
         .agg(F.count(F.lit(1)).alias("num_reviews"), stats.mean("score").alias("avg_score"))
     )

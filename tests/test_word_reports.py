@@ -63,7 +63,9 @@ def test_hand_worked_counts(spark):
     assert vocab == {"Alpha": (7, 8), None: (1, 1), "Beta": (3, 3)}
 
 
-def test_oversized_stop_list_is_refused(spark):
-    big = spark.range(30).select(F.col("id").cast("string").alias("word"))
+def test_oversized_stop_list_is_refused_in_expressions_only(spark):
+    big = StopWords(spark.range(30).select(F.col("id").cast("string").alias("word")), limit=10)
     with pytest.raises(ValueError):
-        StopWords(big, limit=10)
+        big.words_of("Positive_Review")
+    reviews = spark.createDataFrame([("Alpha", "29 rooms, 30 beds")], "Hotel_Name string, Positive_Review string")
+    assert sorted(r.word for r in words.positive_words(reviews, big).collect()) == ["30", "beds", "rooms"]
