@@ -1,6 +1,6 @@
 """Substring dedup: passages that many documents share stay in the first one only.
 
-Texts are cut into units: lines, and the sentences in them. Units are normalised and their
+Texts are cut into units: lines, and the clauses in them. Units are normalised and their
 digests grouped over all documents; the document of the lowest id keeps a unit, and the others
 lose it where enough such units follow each other to make a passage. What goes is reported by its
 place in the original text.
@@ -26,8 +26,8 @@ PASSAGE_WORDS = 25
 #: A shorter unit is only taken as repeated along with what follows, up to so many words.
 UNIT_WORDS = 8
 
-# A unit ends at a line end, after a sentence, and before a capitalised word.
-_CUT = re.compile(r"\n|(?<=[.!?]) | (?=[A-ZÀ-ÖØ-Þ][^A-ZÀ-ÖØ-Þ])")
+# A unit ends at a line end, after a clause or sentence, and before a capitalised word.
+_CUT = re.compile(r"\n|(?<=[.!?,;:]) | (?=[A-ZÀ-ÖØ-Þ][^A-ZÀ-ÖØ-Þ])")
 
 
 def units(text: str) -> tuple[list[int], list[int], list[int]]:
