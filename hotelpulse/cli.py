@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hotelpulse import tables
 from hotelpulse.functions.text import StopWords
-from hotelpulse.plans import approx, exports, learning, quality, scores, search, trends, words
+from hotelpulse.plans import approx, exports, hotels, learning, quality, scores, search, trends, words
 from hotelpulse.sources import files, topic
 from hotelpulse.streaming import jobs
 
@@ -56,6 +56,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hotel_vocabulary_size": words.hotel_vocabulary_size_job,
     "hotel_issue_keywords": words.hotel_issue_keywords_job,
     "hotel_scorecard": words.hotel_scorecard_job,
+    "hotel_directory": hotels.hotel_directory_job,
+    "hotel_nearest_rivals": hotels.hotel_nearest_rivals_job,
     "review_duplicates": quality.review_duplicates_job,
     "review_quality_report": quality.review_quality_report_job,
     "clean_reviews": quality.clean_reviews_job,
