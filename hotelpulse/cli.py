@@ -22,7 +22,7 @@ from hotelpulse import tables
 from hotelpulse.functions.text import StopWords
 from hotelpulse.plans import approx, exports, hotels, learning, quality, scores, search, trends, words
 from hotelpulse.sources import files, topic
-from hotelpulse.streaming import jobs
+from hotelpulse.streaming import jobs, services
 
 # Batch reports by name; each reads the tables of a data folder.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -84,6 +84,8 @@ STREAMS: dict[str, Starter] = {
     "documents": lambda s, stop, out, cp, trig: [jobs.start_review_document_stream(s, stop, out, cp, trig)],
     "land": lambda s, stop, out, cp, trig: [jobs.start_message_decode(s, out, cp, trig)],
     "quarantine": lambda s, stop, out, cp, trig: [jobs.start_invalid_message_quarantine(s, out, cp, trig)],
+    "live-reports": services.start_live_reports,
+    "scorecard": services.start_hotel_scorecard,
     "late-records": lambda s, stop, out, cp, trig: [jobs.start_late_records(s, out, cp, trig)],
 }
 

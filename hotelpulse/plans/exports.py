@@ -51,8 +51,8 @@ def batch_review_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.order_hotel_scores(written)
 
 
-def read_batch_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """All written reports in one table: (report, Hotel_Name, item, count, avg_score). ``item`` is
+def in_one_table(reports: dict[str, DataFrame]) -> DataFrame:
+    """The four reports as one table: (report, Hotel_Name, item, count, avg_score). ``item`` is
     the word or the month; hotel scores have none, and words have no score."""
     none = F.lit(None).cast("string")
     columns = {
@@ -63,10 +63,10 @@ def read_batch_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     }
     out = None
     for report, (item, count, mean) in columns.items():
-        rows = files.read_csv(spark, paths[report]).select(
+        rows = reports[report].select(
             F.lit(report).alias("report"),
             "Hotel_Name",
-            item.alias("item"),
+            item.cast("string").alias("item"),
             F.col(count).cast("bigint").alias("count"),
             (F.col(mean) if mean else none).cast("double").alias("avg_score"),
         )
@@ -74,6 +74,11 @@ def read_batch_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def read_batch_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All written reports in one table, see :func:`in_one_table`."""
+    return in_one_table({name: files.read_csv(spark, path) for name, path in paths.items()})
+
+
 def csv_batch_report(spark: SparkSession, csv: str, stop: StopWords, out: str) -> DataFrame:
     """The batch job on a review CSV with a header: write the four reports and return their rows."""
     return read_batch_reports(spark, write_batch_reports(files.read_review_csv(spark, csv), stop, out))

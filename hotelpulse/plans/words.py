@@ -326,14 +326,10 @@ WHERE hotel_count >= 10
 """
 
 
-def hotel_scorecard(reviews: DataFrame, stop: StopWords, threshold: float = 8.0) -> DataFrame:
-    """One row per named hotel: volume, mean, satisfaction, date range and top words.
-
-    The top word per polarity is ``min_by(word, (-count, word))``: the most
-    frequent word, ties to the first in ascending order, in one aggregate.
-    """
+def hotel_figures(reviews: DataFrame, threshold: float = 8.0) -> DataFrame:
+    """Volume, mean score, satisfaction and date range of each named hotel."""
     named = reviews.where(F.col("Hotel_Name").isNotNull())
-    figures = (
+    return (
         named.select("Hotel_Name", parse.score().alias("score"), parse.review_date().alias("d"))
         .groupBy("Hotel_Name")
         .agg(
@@ -344,6 +340,16 @@ def hotel_scorecard(reviews: DataFrame, stop: StopWords, threshold: float = 8.0)
             F.max("d").alias("last_review"),
         )
     )
+
+
+def hotel_scorecard(reviews: DataFrame, stop: StopWords, threshold: float = 8.0) -> DataFrame:
+    """One row per named hotel: volume, mean, satisfaction, date range and top words.
+
+    The top word per polarity is ``min_by(word, (-count, word))``: the most
+    frequent word, ties to the first in ascending order, in one aggregate.
+    """
+    named = reviews.where(F.col("Hotel_Name").isNotNull())
+    figures = hotel_figures(named, threshold)
     counts = (
         polarity_words(named, stop, ["Hotel_Name"])
         .groupBy("Hotel_Name", "polarity", "word")

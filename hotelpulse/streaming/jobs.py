@@ -78,7 +78,7 @@ def _foreach(df: DataFrame, mode: str, checkpoint: str, trigger: dict, name: str
 COMPACT_EVERY = 100
 
 
-def _changelog(df: DataFrame, table: ChangelogTable, checkpoint: str, trigger: dict, name: str, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+def start_changelog(df: DataFrame, table: ChangelogTable, checkpoint: str, trigger: dict, name: str, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     return _foreach(df, "update", checkpoint, trigger, name, table.writer(compact_every))
 
 
@@ -267,7 +267,7 @@ def start_review_dashboard(
         "seasonal_scores": (scores.seasonal_score_table(decode(source, SEASON_FIELDS)), ["Hotel_Name", "month"]),
     }
     return {
-        name: _changelog(df, ChangelogTable(f"{out}/{name}", keys), checkpoint, trigger, name, compact_every)
+        name: start_changelog(df, ChangelogTable(f"{out}/{name}", keys), checkpoint, trigger, name, compact_every)
         for name, (df, keys) in outputs.items()
     }
 
@@ -439,7 +439,7 @@ def start_live_report(
     report = LIVE_REPORTS[name]
     rows = report.aggregate(source, stop)
     if report.keys:
-        return _changelog(rows, ChangelogTable(out, report.keys), checkpoint, trigger, name)
+        return start_changelog(rows, ChangelogTable(out, report.keys), checkpoint, trigger, name)
     snap = SnapshotTable(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:

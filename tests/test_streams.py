@@ -151,7 +151,7 @@ def test_watermark_options_keep_results_when_nothing_is_late(spark, sf0001, tmp_
 
     source = topic.read_topic_files(spark, tables.messages_path(sf0001))
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    query = jobs._changelog(jobs.message_rate(source, watermark="1000 days"), ChangelogTable(out, ["window_start"]), cp, jobs.DRAIN, "rate")
+    query = jobs.start_changelog(jobs.message_rate(source, watermark="1000 days"), ChangelogTable(out, ["window_start"]), cp, jobs.DRAIN, "rate")
     jobs.drain([query])
     same(ChangelogTable(out, ["window_start"]).read(spark).select("window_start", "num_records", "num_undecodable", "num_bytes"),
          jobs.message_rate(tables.messages(spark, sf0001)))
