@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hotelpulse import tables
 from hotelpulse.functions.text import StopWords
-from hotelpulse.plans import approx, exports, hotels, learning, quality, scores, search, trends, words
+from hotelpulse.plans import approx, exports, hotels, learning, quality, scores, search, topics, trends, words
 from hotelpulse.sources import files, topic
 from hotelpulse.streaming import jobs, services
 
@@ -66,6 +66,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_top_keywords": approx.approx_top_keywords_job,
     "approx_hotel_median_score": approx.approx_hotel_median_score_job,
     "approx_distinct_words_per_hotel": approx.approx_distinct_words_per_hotel_job,
+    "complaint_topics": topics.complaint_topics_job,
     "sentiment_model": learning.sentiment_model_job,
     "review_sentiment_scoring": learning.review_sentiment_scoring_job,
     "rating_anomaly_detection": learning.rating_anomaly_detection_job,
