@@ -2,7 +2,8 @@
 
 A line on many pages of one site is a menu, a notice or a footer; the same line on many sites may
 be a quotation. So pages are grouped by host, the pages that hold a line are divided by all pages
-of the host, and lines above a ratio are dropped.
+of the host, and lines above a ratio are dropped. Copies of one page count as one page: they show
+that the page was copied, not that its lines are boilerplate.
 """
 
 from __future__ import annotations
@@ -17,35 +18,79 @@ from hotelpulse.llm import common
 RATIO = 0.05
 #: ...if so many pages hold it at least: on a site of few pages, every line has a large share.
 LEAST_PAGES = 5
+#: A page whose own text is both shorter than this and less than this share of it is a copy.
+OWN_CHARS, OWN_SHARE = 100, 1 / 9
+#: A line that starts or ends with as many words of a common line is an edited form of it.
+EDGE_WORDS = 4
 
 
 def _digest(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _edges(line: Column) -> list[Column]:
+    return [F.xxhash64(F.substring_index(F.trim(line), " ", n)) for n in (EDGE_WORDS, -EDGE_WORDS)]
+
+
+def _counted_once(pages: DataFrame, often: DataFrame) -> DataFrame:
+    """(site, line, pages): the counts of common lines, and of all pages as the null line, with
+    copies counted as one page. ``often`` has the common lines (site, line, start, stop).
+
+    A page is known by the longest line of its own, one that is neither common nor an edited form
+    of a common line. Pages with next to nothing of their own are copies, and count as one page.
+    """
+    common_lines = often.groupBy("site").agg(*[F.collect_set(c).alias(f"{c}s") for c in ("line", "start", "stop")])
+    held = pages.join(common_lines.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))
+
+    def own(line: Column) -> Column:
+        start, stop = _edges(line)
+        return ~(F.array_contains("lines", _digest(line)) | F.array_contains("starts", start) | F.array_contains("stops", stop))
+
+    held = held.select("site", "lines", "text", F.filter(F.split("text", "\n"), own).alias("own"))
+    length = F.length(F.array_join("own", ""))
+    longest = F.array_max(F.transform("own", lambda line: F.struct(F.length(line), _digest(line).alias("digest"))))["digest"]
+    page = F.when((length >= OWN_CHARS) | (length >= OWN_SHARE * F.length("text")), longest)
+    shared = F.array_intersect(F.transform(F.split("text", "\n"), _digest), "lines")
+    lines = F.concat(F.array(F.lit(None).cast("long")), F.coalesce(shared, F.array()))
+    held = held.select("site", F.coalesce(page, F.lit(0)).alias("page"), F.explode(lines).alias("line"))
+    return held.groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
+
+
 def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """(site, digests): the lines to drop on each site, from pages with ``site`` and ``text``.
 
-    A page counts a line once. Blank lines are never boilerplate. A site has at most (mean lines
-    per page / ratio) such lines however many pages it has, so a list of them stays short. Counts
-    are summed on each task before they are shuffled, by site and line.
+    A page counts a line once, and copies of a page count as one. Blank lines are never
+    boilerplate. A site has at most (mean lines per page / ratio) such lines however many pages it
+    has, so a list of them stays short. Counts are summed on each task before they are shuffled,
+    by site and line.
     """
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), _digest))
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.trim(line)))
     # The null line stands for the page itself, so that one aggregation counts pages and lines.
-    counts = (
-        pages.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce(lines, F.array()))).alias("line"))
-        .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
-    )
-    blank = F.xxhash64(F.lit(""))
-    often = counts.filter((F.col("pages") >= least_pages) & (F.col("line").isNull() | (F.col("line") != blank)))
-    often = workspace.stored(often, "boilerplate")  # pages are read and cut once for both uses
+    rows = pages.select("site", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce(lines, F.array()))).alias("text"))
+    start, stop = _edges(F.col("text"))
+    rows = rows.filter("text is null or text != ''").select("site", F.when(F.col("text").isNotNull(), _digest(F.col("text"))).alias("line"), start.alias("start"), stop.alias("stop"))
+    counts = rows.groupBy("site", "line").agg(F.count("*").alias("pages"), F.min("start").alias("start"), F.min("stop").alias("stop"))
+    often = workspace.stored(counts.filter(F.col("pages") >= least_pages), "boilerplate")
     # A site's own count, beside those of its lines that could be boilerplate.
     totals = often.filter("line is null").select(F.col("site").alias("of"), F.col("pages").alias("total"))
+    often = often.filter("line is not null")
+    same_site = F.col("site").eqNullSafe(F.col("of"))
+    # Without copies a site is smaller, so lines of a lower share can be boilerplate. Those of half
+    # the ratio are looked at, and more where the site turns out to be smaller than half.
+    while True:
+        looked_at = often.join(totals, same_site).filter(F.col("pages") > ratio / 2 * F.col("total")).drop("of", "total")
+        once = workspace.stored(_counted_once(pages, looked_at), "boilerplate")
+        sizes = once.filter("line is null").select(F.col("site").alias("now_of"), F.col("pages").alias("now"))
+        now = totals.join(sizes, F.col("of").eqNullSafe(F.col("now_of")), "left").select("of", "total", F.coalesce("now", "total").alias("now"))
+        now = workspace.stored(now, "boilerplate")
+        totals = now.select("of", F.least("now", "total").alias("total"))
+        missed = often.join(now, same_site).filter((F.col("pages") > ratio * F.col("now")) & (F.col("pages") <= ratio / 2 * F.col("total")))
+        if missed.isEmpty():
+            break
     return (
-        often.filter("line is not null")
-        .join(totals, F.col("site").eqNullSafe(F.col("of")))
-        .filter(F.col("pages") > ratio * F.col("total"))
+        once.filter("line is not null")
+        .join(totals, same_site)
+        .filter((F.col("pages") >= least_pages) & (F.col("pages") > ratio * F.col("total")))
         .groupBy("site")
         .agg(F.collect_list("line").alias("digests"))
     )
@@ -55,8 +100,8 @@ def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int =
     """Remove boilerplate lines from ``text`` of rows (row, site, text).
 
     Adds ``dropped``, the number of removed lines. Rows of a null site form a site of their own. A
-    null text stays null; a text whose lines all go becomes empty. Repeated rows count as pages
-    each and stay repeated.
+    null text stays null; a text whose lines all go becomes empty. Repeated rows count as one page
+    and stay repeated.
     """
     found = workspace.stored(boilerplate_lines(pages, ratio, least_pages), "boilerplate")
     listed = found.select(F.col("site").alias("of"), "digests")

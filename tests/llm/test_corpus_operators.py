@@ -84,3 +84,15 @@ def test_pipeline_stages_keep_columns(spark, odd):
         docs = workspace.stored(out, "test")
     assert 0 < docs.count()
     assert corpus_pipeline.run(spark, odd).where("n_tokens > 0").count() > 0
+
+
+def test_a_much_copied_document_is_kept_once(spark):
+    line = lambda seed: " ".join(np.random.default_rng(seed).choice(["room", "sea", "quiet", "old", "tower", "bread", "lamp", "river", "stone", "green"], 14))
+    rows = [(i, "\n".join(line(100 * i + j) for j in range(8)), "en", "a", 0) for i in range(60)]
+    copied = "\n".join(line(90_000 + j) for j in range(8))
+    rows += [(1000 + i, copied if i % 2 else copied.replace("tower", f"tower{i}", 1), "en", "a", 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.drop_boilerplate_lines, corpus_pipeline.drop_near_copies):
+        docs = workspace.stored(stage(spark, docs, ""), "test")
+    kept = [r.text for r in docs.where("doc_id >= 1000").collect()]
+    assert len(kept) == 1 and kept[0].count("\n") == 7 and docs.count() == 61

@@ -131,6 +131,25 @@ def test_boilerplate_goes_by_site(spark):
     assert boilerplate.drop_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    lines = [" ".join(words(i, 14)) for i in range(300, 312)]
+    rows = [(i, "a", "\n".join(["menu", *(" ".join(words(1000 + 9 * i + j, 14)) for j in range(6))])) for i in range(80)]
+    rows += [(100 + i, "a", "\n".join(["menu", *lines])) for i in range(20)]
+    for i in range(20):  # near copies: a word of one line differs, or a short line is added
+        edited = lines[i % 12].split()
+        edited[i % 14] = f"new{i}"
+        rows.append((200 + i, "a", "\n".join(["menu", *lines[: i % 12], " ".join(edited), *lines[i % 12 + 1 :], *[f"copy {i}"] * (i % 2)])))
+    got = {r.row: r for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "row long, site string, text string")).collect()}
+    assert all(got[i].text == text.removeprefix("menu\n") and got[i].dropped == 1 for i, _, text in rows)
+
+
+def test_long_menus_go_from_pages_with_little_text(spark):
+    menu = "\n".join(" ".join(words(i, 12)) for i in range(400, 430))
+    rows = [(i, "a", f"{menu}\n{' '.join(words(2000 + i, 25))}") for i in range(40)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "row long, site string, text string")).collect()
+    assert all(r.text == " ".join(words(2000 + r.row, 25)) for r in got)
+
+
 def test_quality_ranking_on_held_out_documents(spark, sf001):
     from hotelpulse.llm import common
 
