@@ -1,16 +1,17 @@
 """Near copies: documents whose sets of five-word runs have a Jaccard similarity of 0.8 or more.
 
 Candidates come from a MinHash LSH forest. Each text has a signature; each tree of the forest
-sorts all texts by its own stretch of the signature, as a prefix trie would. Neighbours in that
-order share the longest prefixes. The prefix that neighbours must share starts at full depth and
-is shortened until the forest finds similar pairs with the target recall. Candidates that hang
-together are then compared exactly, each with each, on their sets of word runs.
+groups all texts by a prefix of its own stretch of the signature, as a prefix trie would. The
+prefix starts at full depth and is shortened until the forest finds similar pairs with the target
+recall. Texts of a group whose whole signatures agree well enough are candidates. Candidates that
+hang together are then compared exactly, each with each, on their sets of word runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ LEAST_AGREEMENT = 0.6
 #: A comparing task takes so many texts and words at most; larger groups are cut into blocks, and
 #: every two blocks meet in a task.
 BLOCK_TEXTS, BLOCK_WORDS = 500, 1_500_000
+#: Signatures are short, so their blocks hold more texts.
+BLOCK_SIGNATURES = 4000
 
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,35 +96,58 @@ def _signed(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, runs binary, words long, signature array<int>")
 
 
-def _neighbours(texts: DataFrame, shared: int) -> DataFrame:
-    """Pairs (a, b) next to each other in a tree that share a prefix of that length."""
-    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("signature", t * DEPTH + 1, DEPTH))
-    rows = texts.select("id", F.posexplode(prefixes).alias("tree", "prefix"))
-    places = [F.col("prefix")[i].alias(f"p{i}") for i in range(DEPTH)]
-    rows = rows.select("tree", *places, "id")
-    # Ranges, not hashes: however many texts share a prefix, they spread over tasks.
-    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(n, *rows.columns).sortWithinPartitions(*rows.columns)
+def agreeing(signed: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Links between rows of signatures that agree well enough, as few as tie together all that
+    hang together. With two blocks, only pairs across them count."""
+    across = len(np.unique(blocks)) > 1
+    reach, links = np.arange(len(signed)), []
+    for i in range(len(signed) - 1):
+        others = np.flatnonzero(reach[i + 1 :] != reach[i]) + i + 1
+        if across:
+            others = others[blocks[others] != blocks[i]]
+        found = others[(signed[others] == signed[i]).sum(axis=1) >= LEAST_AGREEMENT * signed.shape[1]]
+        if len(found):
+            joined, first = np.unique(reach[found], return_index=True)
+            links += [(i, int(j)) for j in found[first]]
+            reach[np.isin(reach, joined)] = reach[i]
+    return links
+
+
+def _agreeing_pairs(texts: DataFrame, shared: int) -> DataFrame:
+    """Pairs (a, b) that share a prefix of that length in a tree and whose signatures agree."""
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.slice("signature", t * DEPTH + 1, shared)))
+    rows = workspace.stored(texts.select("id", F.explode(prefixes).alias("prefix")), "near_copies")
+    sizes = rows.groupBy("prefix").agg(F.count("*").alias("size")).filter("size > 1").select("prefix", F.ceil(F.col("size") / BLOCK_SIGNATURES).cast("int").alias("n"))
+    block = F.pmod(F.xxhash64("id"), "n").cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.struct(F.least(i, "block").alias("i"), F.greatest(i, "block").alias("j")))
+    meetings = rows.join(sizes, "prefix").withColumn("block", block).select("id", "prefix", "block", F.explode(others).alias("pair"))
+    meetings = meetings.join(texts.select("id", "signature"), "id").select(F.xxhash64("prefix", "pair.i", "pair.j").alias("meeting"), "block", "id", "signature")
+    meetings = meetings.repartition("meeting").sortWithinPartitions("meeting")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            table = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(DEPTH + 2)], axis=1)
-            table = table if last is None else np.concatenate([last, table])
-            last = table[-1:]
-            same = (table[1:, : shared + 1] == table[:-1, : shared + 1]).all(axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(table[:-1, -1][same]), pa.array(table[1:, -1][same])], names=["a", "b"])
-
-    return rows.mapInArrow(run, "a long, b long").distinct()
+        held = None  # the last meeting may go on in the next batch
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                numbers = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1).astype(np.int64)
+                signed = batch.column(3).flatten().to_numpy().reshape(len(numbers), -1)
+                held = (numbers, signed) if held is None else (np.concatenate([held[0], numbers]), np.concatenate([held[1], signed]))
+            if held is None:
+                continue
+            numbers, signed = held
+            bounds = [0, *(np.flatnonzero(np.diff(numbers[:, 0])) + 1).tolist()]
+            if batch is None:
+                bounds.append(len(numbers))
+            links = [(a + i, a + j) for a, b in zip(bounds, bounds[1:]) for i, j in agreeing(signed[a:b], numbers[a:b, 1])]
+            held = numbers[bounds[-1] :], signed[bounds[-1] :]
+            ends = numbers[np.array(links, np.int64).reshape(-1, 2), 2]
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+    return meetings.mapInArrow(run, "a long, b long").distinct()
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
     """(node, component): texts that hang together by candidate pairs."""
-    pairs = _neighbours(texts, prefix_length())
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("signature").alias(f"of_{end}")), end)
-    agreeing = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda x: x))
-    return components(pairs.filter(agreeing >= LEAST_AGREEMENT * TREES * DEPTH).select("a", "b"))
+    return components(_agreeing_pairs(texts, prefix_length()))
 
 
 def compare(ids: np.ndarray, blocks: np.ndarray, texts: list[str], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:

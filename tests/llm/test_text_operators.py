@@ -97,12 +97,26 @@ def test_one_of_each_keeps_the_columns(spark, odd_documents):
 
 def test_blocks_of_a_large_group_meet(monkeypatch, spark):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(near_copies, "BLOCK_SIGNATURES", 5)
     own = words(5, 200)
     rows = [(i, " ".join([*own[:i], "other", *own[i + 1 :]])) for i in range(0, 200, 12)]
     got = near_copies.near_copies(spark.createDataFrame(rows, "id long, text string")).collect()
     assert {r.links for r in got} == {len(rows) - 1} and {r.class_id for r in got} == {0}
 
 
+def test_candidates_meet_across_a_crowd(spark):
+    trees, depth = near_copies.TREES, near_copies.DEPTH
+    ends = [[0] * (depth - 1) + [last] for last in (1, 9)]  # alike but for the last place of each tree
+    rows = [(i, end * trees) for i, end in enumerate(ends)]
+    for i in range(10 * trees):  # each shares one tree's prefix, and sorts between the two there
+        own = [1000 * i + j + 10 for j in range(trees * depth)]
+        at = i % trees * depth
+        own[at : at + depth] = [0] * (depth - 1) + [5]
+        rows.append((10 + i, own))
+    got = near_copies._candidates(spark.createDataFrame(rows, "id long, signature array<int>")).collect()
+    assert {(r.node, r.component) for r in got} == {(0, 0), (1, 0)}
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
