@@ -1,6 +1,6 @@
 """Substring dedup: passages that many documents share stay in the first one only.
 
-Texts are cut into units: lines, and the clauses in them. Units are normalised and their
+Texts are cut into units: lines, the clauses in them, and pieces of long clauses. Units are normalised and their
 digests grouped over all documents; the document of the lowest id keeps a unit, and the others
 lose it where enough such units follow each other to make a passage. What goes is reported by its
 place in the original text.
@@ -29,10 +29,30 @@ UNIT_WORDS = 8
 # A unit ends at a line end, after a clause or sentence, and before a capitalised word.
 _CUT = re.compile(r"\n|(?<=[.!?,;:]) | (?=[A-ZÀ-ÖØ-Þ][^A-ZÀ-ÖØ-Þ])")
 
+#: Further than so many characters from any such end, one space in so many ends a unit too. Only
+#: the letters before a space decide, so a passage is cut alike in every document that has it.
+LONG_CLAUSE, SPACES_PER_PIECE = 50, 4
+
+
+def _cuts(text: str) -> list[int]:
+    """Where units end within a text."""
+    cuts = [m.end() for m in _CUT.finditer(text)]
+    if max(b - a for a, b in zip([0, *cuts], [*cuts, len(text)])) < 2 * LONG_CLAUSE:
+        return cuts
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) | np.uint32(32)  # letter case ignored
+    spaces = np.flatnonzero(codes == 32)
+    spaces = spaces[spaces > 4]
+    mixed = sum(codes[spaces - i] * np.uint32(f) for i, f in enumerate((73, 151, 283, 419, 547), 1))
+    pieces = spaces[(mixed * np.uint32(2654435761) >> np.uint32(16)) % SPACES_PER_PIECE == 0] + 1
+    ends = np.array([0, *cuts, len(text) + 1])
+    after = np.searchsorted(ends, pieces, "right")
+    pieces = pieces[np.minimum(pieces - ends[after - 1], ends[after] - pieces) >= LONG_CLAUSE]
+    return np.union1d(np.array(cuts, np.int64), pieces).tolist()
+
 
 def units(text: str) -> tuple[list[int], list[int], list[int]]:
     """The bounds of a text's units, the number of words up to each bound, and their digests."""
-    bounds = [0, *(m.end() for m in _CUT.finditer(text)), len(text)]
+    bounds = [0, *_cuts(text), len(text)]
     split = [text[a:b].lower().split() for a, b in zip(bounds, bounds[1:])]
     upto = list(accumulate(map(len, split), initial=0))
     digests = []

@@ -136,6 +136,16 @@ def test_repeated_passages_stay_once(spark):
     assert len(gone) > 0.9 * len(passage) and gone in rows[1][1]
 
 
+def test_repeated_passages_go_without_punctuation(spark):
+    passages = [" ".join(words(700 + i, 60)) for i in range(20)]
+    rows = [(i + 100 * copy, " ".join([*words(800 + i + 100 * copy, 33), passage, *words(5000 + i + 100 * copy, 30)])) for copy in range(2) for i, passage in enumerate(passages)]
+    got = {r.doc_id: r for r in repeats.document_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, passage in enumerate(passages):
+        text = rows[20 + i][1]
+        gone = "".join(text[s.start : s.stop] for s in got[100 + i].removed)
+        assert got[i].text == rows[i][1] and gone.strip() in passage and len(gone.split()) >= 30
+
+
 def test_boilerplate_goes_by_site(spark):
     rows = [(i, "a" if i < 20 else "b", f"menu\nline {i}\n" + ("rare" if i in (0, 25) else "")) for i in range(26)] + [(90, None, None), (91, None, "menu"), (92, "c", "")]
     pages = spark.createDataFrame(rows, "row long, site string, text string")
