@@ -10,6 +10,8 @@ and sends them to the reviews if they are small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +53,24 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
     occurrences = ids.select(
         "review_id", F.explode(F.concat(tokens("Positive_Review"), tokens("Negative_Review"))).alias("word")
     )
-    matched = (
+    matched = complete_matches(occurrences.withColumn("hits", F.lit(1)), terms)
+    return best_matches(matched, ids, RESULT_COLUMNS, n)
+
+
+def complete_matches(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
+    """(request_id, review_id, hits): the reviews that hold every term of a request, from rows
+    (review_id, word, hits)."""
+    return (
         occurrences.join(terms, occurrences.word == terms.term)
         .groupBy("request_id", "review_id", "n_terms")
-        .agg(F.size(F.collect_set("term")).alias("found"), F.count(F.lit(1)).alias("hits"))
+        .agg(F.size(F.collect_set("term")).alias("found"), F.sum("hits").cast("bigint").alias("hits"))
         .where(F.col("found") == F.col("n_terms"))
+        .select("request_id", "review_id", "hits")
     )
+
+
+def best_matches(matched: DataFrame, reviews: DataFrame, columns: Sequence[str], n: int) -> DataFrame:
+    """Per request the ``n`` matches with most hits, with those columns, which also break ties."""
     # per request, the hit count of its n-th best review; every review at or
     # above it (ties included) is a candidate. A filter, not a window, so a
     # request matching millions of tied reviews keeps them spread over tasks.
@@ -64,10 +78,9 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
     cut = best.groupBy("request_id").agg(F.min("hits").alias("cut"))
     candidates = matched.join(cut, "request_id").where(F.col("hits") >= F.col("cut"))
     candidates = workspace.stored(candidates.select("request_id", "review_id", "hits"), "search")
-    with_cols = candidates.join(ids, "review_id")
-    order = [F.col("hits").desc()] + [F.col(c).asc_nulls_first() for c in RESULT_COLUMNS]
-    top = ranking.top_k_per_group(with_cols, ["request_id"], order, n)
-    return top.select("request_id", F.col("rank").cast("int"), F.col("hits").cast("bigint"), *RESULT_COLUMNS)
+    order = [F.col("hits").desc()] + [F.col(c).asc_nulls_first() for c in columns]
+    top = ranking.top_k_per_group(candidates.join(reviews, "review_id"), ["request_id"], order, n)
+    return top.select("request_id", F.col("rank").cast("int"), "hits", *columns)
 
 
 def review_search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ columns of a Kafka record, so every stream job reads either one unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotelpulse import workspace
 from hotelpulse.tables import MESSAGE_SCHEMA
 
 TOPIC = "guest-reviews"
@@ -58,15 +61,51 @@ def publish(values: DataFrame, servers: str, topic: str = TOPIC) -> None:
     )
 
 
+def next_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """(partition, next): the offset that follows the last one of each partition of a file-backed topic."""
+    if not workspace.exists(spark, path):
+        return spark.createDataFrame([], "partition int, next bigint")
+    held = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return held.groupBy("partition").agg((F.max("offset") + 1).alias("next"))
+
+
 def publish_files(values: DataFrame, path: str) -> None:
-    """Add a ``value`` column to a file-backed topic as unkeyed messages, one topic partition a task."""
+    """Add a ``value`` column to a file-backed topic as unkeyed messages, one topic partition a task.
+
+    Offsets go on where each partition ends. One writer at a time: two would use the same offsets.
+    """
     place = F.monotonically_increasing_id()  # the task in the upper bits, the row in the lower 33
-    values.select(
+    placed = values.select(
+        F.shiftright(place, 33).cast("int").alias("partition"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("row"), "value"
+    )
+    ends = F.broadcast(next_offsets(values.sparkSession, path))  # a row for each topic partition
+    placed.join(ends, "partition", "left").select(
         F.lit(TOPIC).alias("topic"),
-        F.shiftright(place, 33).cast("int").alias("partition"),
-        place.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        "partition",
+        (F.col("row") + F.coalesce("next", F.lit(0))).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
     ).write.mode("append").parquet(path)
+
+
+def publish_missing(values: DataFrame, path: str, steps: int = 8) -> Iterator[int]:
+    """Publish the values that a file-backed topic lacks, in steps; yields after each one.
+
+    A value given three times is to be on the topic three times. What is there counts, whoever put
+    it there, so a run that broke off anywhere is made up for by running again, and a run after a
+    complete one sends nothing. Nothing happens before the first step is asked for.
+    """
+    spark = values.sparkSession
+    wanted = values.select(F.col("value").cast("string").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("wanted"))
+    if workspace.exists(spark, path):
+        held = spark.read.schema(MESSAGE_SCHEMA).parquet(path).groupBy(F.col("value").cast("string").alias("value")).agg(F.count(F.lit(1)).alias("held"))
+        wanted = wanted.join(held, "value", "left").withColumn("wanted", F.col("wanted") - F.coalesce("held", F.lit(0)))
+    step = F.pmod(F.xxhash64("value"), F.lit(steps)).cast("int")
+    missing = workspace.stored(wanted.where("wanted > 0").select("value", "wanted", step.alias("step")), "publish")
+    for i in range(steps):
+        due = missing.where(F.col("step") == i)
+        if not due.isEmpty():
+            publish_files(due.select("value", F.explode(F.sequence(F.lit(1), F.col("wanted")))).select("value"), path)
+        yield i

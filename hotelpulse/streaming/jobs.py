@@ -50,12 +50,52 @@ LATE_AFTER_SECONDS = 600
 def decode(messages: DataFrame, fields: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """partition, offset, timestamp and the review fields of every record.
 
-    A job that reads few fields names them, so the JSON parser skips the rest.
+    A job that reads few fields names them, so the JSON parser skips the rest. Records of a
+    decoded log (see :func:`log_records`) are not parsed again.
     """
+    if "value" not in messages.columns:
+        return messages.select("partition", "offset", "timestamp", *fields)
     parsed = messages.select("partition", "offset", "timestamp", msg.review_struct(msg.value_text("value"), tuple(fields)).alias("r"))
     return parsed.select("partition", "offset", "timestamp", *[F.col("r").getField(c).alias(c) for c in fields])
 
 
+def with_payload_facts(messages: DataFrame) -> DataFrame:
+    """Messages with ``is_json``, ``num_bytes`` and ``digest`` of their payload; a decoded log has them."""
+    if "value" not in messages.columns:
+        return messages
+    return messages.withColumns(
+        {
+            "is_json": msg.is_json_object(msg.value_text("value")),
+            "num_bytes": F.octet_length("value").cast("bigint"),
+            "digest": F.unhex(F.sha2("value", 256)),
+        }
+    )
+
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("is_json", T.BooleanType()),
+        T.StructField("num_bytes", T.LongType()),
+        T.StructField("digest", T.BinaryType()),
+    ]
+    + [T.StructField(c, T.StringType()) for c in REVIEW_COLUMNS]
+)
+
+
+def log_records(messages: DataFrame) -> DataFrame:
+    """Every record decoded, with what reports need to know of its payload instead of the payload."""
+    parsed = with_payload_facts(messages).withColumn("r", msg.review_struct(msg.value_text("value")))
+    return parsed.select(*LOG_SCHEMA.fieldNames()[:6], *[F.col("r").getField(c).alias(c) for c in REVIEW_COLUMNS])
+
+
+def start_decoded_log(source: DataFrame, log: str, checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
+    """Append each record of the topic, decoded, to a log that other streams read (exactly once)."""
+    return _writer(log_records(source), "append", checkpoint, trigger, "decoded_log").format("parquet").option("path", log).start()
+
+
 SCORE_FIELDS = ("Hotel_Name", "Reviewer_Score")
 SEASON_FIELDS = ("Hotel_Name", "Review_Date", "Reviewer_Score")
 TEXT_FIELDS = ("Hotel_Name", "Positive_Review", "Negative_Review")
@@ -252,6 +292,14 @@ def review_document_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the dashboard job
 
+DASHBOARD_KEYS = {
+    "hotel_scores": ["Hotel_Name"],
+    "positive_words": ["Hotel_Name", "word"],
+    "negative_words": ["Hotel_Name", "word"],
+    "seasonal_scores": ["Hotel_Name", "month"],
+}
+
+
 def start_review_dashboard(
     source: DataFrame, stop: StopWords, out: str, checkpoint: str, trigger: dict = DRAIN, compact_every: int | None = COMPACT_EVERY
 ) -> dict[str, StreamingQuery]:
@@ -261,20 +309,19 @@ def start_review_dashboard(
     output, so each can be restarted or rebuilt on its own.
     """
     outputs = {
-        "hotel_scores": (scores.hotel_score_table(decode(source, SCORE_FIELDS)), ["Hotel_Name"]),
-        "positive_words": (words.word_count_table(decode(source, TEXT_FIELDS), stop, words.POSITIVE), ["Hotel_Name", "word"]),
-        "negative_words": (words.word_count_table(decode(source, TEXT_FIELDS), stop, words.NEGATIVE), ["Hotel_Name", "word"]),
-        "seasonal_scores": (scores.seasonal_score_table(decode(source, SEASON_FIELDS)), ["Hotel_Name", "month"]),
+        "hotel_scores": scores.hotel_score_table(decode(source, SCORE_FIELDS)),
+        "positive_words": words.word_count_table(decode(source, TEXT_FIELDS), stop, words.POSITIVE),
+        "negative_words": words.word_count_table(decode(source, TEXT_FIELDS), stop, words.NEGATIVE),
+        "seasonal_scores": scores.seasonal_score_table(decode(source, SEASON_FIELDS)),
     }
     return {
-        name: start_changelog(df, ChangelogTable(f"{out}/{name}", keys), checkpoint, trigger, name, compact_every)
-        for name, (df, keys) in outputs.items()
+        name: start_changelog(df, ChangelogTable(f"{out}/{name}", DASHBOARD_KEYS[name]), checkpoint, trigger, name, compact_every)
+        for name, df in outputs.items()
     }
 
 
 def read_dashboard(spark: SparkSession, out: str, name: str) -> DataFrame:
-    keys = {"hotel_scores": ["Hotel_Name"], "seasonal_scores": ["Hotel_Name", "month"]}.get(name, ["Hotel_Name", "word"])
-    table = ChangelogTable(f"{out}/{name}", keys).read(spark)
+    table = ChangelogTable(f"{out}/{name}", DASHBOARD_KEYS[name]).read(spark)
     order = {
         "hotel_scores": scores.order_hotel_scores,
         "seasonal_scores": scores.order_seasonal_scores,
@@ -324,11 +371,10 @@ def message_rate(messages: DataFrame, minutes: int = 10, watermark: str | None =
     """
     if watermark:
         messages = messages.withWatermark("timestamp", watermark)
-    not_json = msg.as_map(msg.value_text("value")).isNull()
-    windowed = messages.groupBy(F.window("timestamp", f"{minutes} minutes").alias("w")).agg(
+    windowed = with_payload_facts(messages).groupBy(F.window("timestamp", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("num_records"),
-        F.count_if(not_json).alias("num_undecodable"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("num_bytes"),
+        F.count_if(~F.col("is_json")).alias("num_undecodable"),
+        F.sum(F.coalesce("num_bytes", F.lit(0))).cast("bigint").alias("num_bytes"),
     )
     return windowed.select(F.col("w.start").alias("window_start"), "num_records", "num_undecodable", "num_bytes")
 
@@ -341,7 +387,7 @@ def distinct_payloads(messages: DataFrame, watermark: str | None = None) -> Data
     within that delay is still dropped and older digests expire, bounding
     the state; without one, digests are kept for good.
     """
-    digested = messages.where(F.col("value").isNotNull()).withColumn("digest", F.sha2(F.col("value"), 256))
+    digested = with_payload_facts(messages).where(F.col("digest").isNotNull())
     if watermark:
         return digested.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["digest"])
     return digested.dropDuplicates(["digest"])
@@ -548,6 +594,11 @@ TRENDING = T.StructType(
 )
 
 
+def trending_tables(out: str) -> tuple[MonthVersions, MonthVersions]:
+    """The stored counts and rankings of trending words."""
+    return MonthVersions(f"{out}/counts", MONTH_COUNTS), MonthVersions(f"{out}/rankings", TRENDING)
+
+
 def start_trending_keywords(source: DataFrame, stop: StopWords, out: str, checkpoint: str, k: int = 5, trigger: dict = DRAIN) -> StreamingQuery:
     """Trending words kept current by re-ranking only the months a batch can change.
 
@@ -559,8 +610,7 @@ def start_trending_keywords(source: DataFrame, stop: StopWords, out: str, checkp
     a batch reads only versions older than itself, so a replayed batch writes
     the same months again.
     """
-    counts_table = MonthVersions(f"{out}/counts", MONTH_COUNTS)
-    ranks_table = MonthVersions(f"{out}/rankings", TRENDING)
+    counts_table, ranks_table = trending_tables(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch) as changed:
@@ -599,7 +649,7 @@ def start_trending_keywords(source: DataFrame, stop: StopWords, out: str, checkp
 
 
 def read_trending(spark: SparkSession, out: str) -> DataFrame:
-    ranks = MonthVersions(f"{out}/rankings", TRENDING).read(spark)
+    ranks = trending_tables(out)[1].read(spark)
     return ranks.where(F.col("rank").isNotNull()).select("period", "polarity", "rank", "word", "count", "rise")
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hotelpulse import tables, workspace
 from hotelpulse.functions.text import StopWords
@@ -31,26 +34,36 @@ def store_reviews(reviews: DataFrame, stop: StopWords, out: str) -> None:
     _distinct(quality.clean_reviews(reviews, stop), "table").write.parquet(f"{out}/table")
 
 
-def start_review_merge(source: DataFrame, stop: StopWords, out: str, checkpoint: str, trigger: dict = jobs.DRAIN) -> StreamingQuery:
+def start_review_merge(
+    source: DataFrame, stop: StopWords, out: str, checkpoint: str, trigger: dict = jobs.DRAIN, then: Callable[[DataFrame, int], None] | None = None
+) -> StreamingQuery:
     """Add each valid review of the topic that the merged table under ``out`` doesn't hold yet.
 
     A batch is compared with the stored reviews by digest only, and lands in a folder of its own.
     It is compared with older batches alone, so a repeated batch writes the same rows again.
+    ``then`` is called with the rows that a batch added, as stored, and its id.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         held = read_merged(batch.sparkSession, out, before=batch_id).select("digest")
-        _distinct(batch, "topic").join(held, "digest", "left_anti").write.mode("overwrite").parquet(f"{out}/topic/batch_id={batch_id}")
+        folder = f"{out}/topic/batch_id={batch_id}"
+        _distinct(batch, "topic").join(held, "digest", "left_anti").write.mode("overwrite").parquet(folder)
+        if then:
+            then(batch.sparkSession.read.schema(held_schema(batch.sparkSession, out)).parquet(folder), batch_id)
 
     valid = jobs.quarantine_split(source).where("kind = 'valid'")
     return jobs._foreach(quality.clean_reviews(valid, stop), "append", checkpoint, trigger, "merge", write)
 
 
+def held_schema(spark: SparkSession, out: str) -> StructType:
+    """The columns of the merged table."""
+    return spark.read.parquet(f"{out}/table").schema
+
+
 def read_merged(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
     """The merged table with a digest per review; with ``before``, as it was before that batch."""
     batches = [i for i in finished_batches(spark, f"{out}/topic") if before is None or i < before]
-    stored = spark.read.parquet(f"{out}/table")
-    return spark.read.schema(stored.schema).parquet(f"{out}/table", *[f"{out}/topic/batch_id={i}" for i in batches])
+    return spark.read.schema(held_schema(spark, out)).parquet(f"{out}/table", *[f"{out}/topic/batch_id={i}" for i in batches])
 
 
 def review_table_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hotelpulse.functions.text import StopWords
 from hotelpulse.plans import exports, words
 from hotelpulse.sources import topic
 from hotelpulse.streaming import jobs
-from hotelpulse.streaming.sinks import ChangelogTable, SnapshotTable
+from hotelpulse.streaming.sinks import ChangelogTable, SnapshotTable, make_folder
 
 
 def replay_reviews(reviews: DataFrame, stop: StopWords, out: str) -> DataFrame:
@@ -33,9 +33,19 @@ def review_feed_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_live_reports(source: DataFrame, stop: StopWords, out: str, checkpoint: str, trigger: dict = jobs.DRAIN) -> list[StreamingQuery]:
     """Keep every live report current, each in its own folder and with its own checkpoint, so a
-    restart continues each where it stopped."""
-    return [
-        jobs.start_live_report(name, source, f"{out}/{name}", f"{checkpoint}/{name}", stop, trigger) for name in jobs.LIVE_REPORTS
+    restart continues each where it stopped.
+
+    The topic is read and decoded once, into a log that all reports read. What the topic holds now
+    is in the log before the reports start; with a trigger that runs on, the log goes on as well.
+    """
+    spark = source.sparkSession
+    log = f"{out}/decoded_log"
+    make_folder(spark, log)  # a topic without records leaves none
+    jobs.drain([jobs.start_decoded_log(source, log, checkpoint)])
+    running = [] if "availableNow" in trigger or "once" in trigger else [jobs.start_decoded_log(source, log, checkpoint, trigger)]
+    records = spark.readStream.schema(jobs.LOG_SCHEMA).parquet(log)
+    return running + [
+        jobs.start_live_report(name, records, f"{out}/{name}", f"{checkpoint}/{name}", stop, trigger) for name in jobs.LIVE_REPORTS
     ]
 
 

@@ -37,10 +37,40 @@ COMPACTED = "compacted"
 KEPT_VERSIONS = 10
 
 
-def _remove(spark: SparkSession, folders: Sequence[str]) -> None:
-    for folder in folders:
+# Folders that this process wrote, the only ones that it may ever remove. A stream that is stopped
+# and started again in one process finds what it wrote before; folders of other processes stay.
+_made: set[str] = set()
+
+
+def _write(df: DataFrame, folder: str) -> None:
+    df.write.mode("overwrite").parquet(folder)
+    _made.add(folder)
+
+
+def _remove(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    """Remove those of the folders that this process wrote; return them."""
+    own = [f for f in folders if f in _made]
+    for folder in own:
         fs, place = _fs(spark, folder)
         fs.delete(place, True)
+        _made.discard(folder)
+    return own
+
+
+def committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The last batch that the stream with this checkpoint has finished for good, or -1. A later
+    one may run again after a restart."""
+    fs, log = _fs(spark, f"{checkpoint}/commits")
+    if not fs.exists(log):
+        return -1
+    names = [status.getPath().getName() for status in fs.listStatus(log)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    fs, place = _fs(spark, path)
+    fs.mkdirs(place)
 
 
 def finished_batches(spark: SparkSession, path: str, prefix: str = BATCH) -> list[int]:
@@ -65,13 +95,10 @@ class ChangelogTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        # folders this instance wrote, the only ones it may ever remove
-        self._written: set[int] = set()
         self._compactions: list[int] = []
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
-        self._written.add(batch_id)
+        _write(changed, f"{self.path}/{BATCH}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: for each key, its row from the newest batch that wrote it.
@@ -112,30 +139,35 @@ class ChangelogTable:
             # already compacted up to this batch (e.g. a replayed batch): the
             # copy is complete and is what a read would start from
             return ids[-1]
-        current = self.read(spark)
-        current.write.mode("overwrite").parquet(f"{self.path}/{COMPACTED}={ids[-1]}")
+        _write(self.read(spark), f"{self.path}/{COMPACTED}={ids[-1]}")
         self._compactions.append(ids[-1])
         return ids[-1]
 
-    def retire(self, spark: SparkSession) -> list[str]:
-        """Remove folders this instance wrote that no reader needs any more.
+    def _covered(self, spark: SparkSession, upto: int) -> list[str]:
+        """Folders that a reader of the compacted copy ``upto`` doesn't need."""
+        batches = [f"{self.path}/{BATCH}={i}" for i in finished_batches(spark, self.path) if i <= upto]
+        return batches + [f"{self.path}/{COMPACTED}={i}" for i in finished_batches(spark, self.path, COMPACTED) if i < upto]
 
-        Only batch folders up to the previous compaction, and compacted copies
-        older than it, are removed: a reader that started from the previous
-        copy reads neither. Folders from other runs are never touched.
-        """
+    def retire(self, spark: SparkSession) -> list[str]:
+        """Remove what neither the newest compacted copy's readers nor those of the one before
+        need, as far as this process wrote it. Readers at work are not disturbed."""
         if len(self._compactions) < 2:
             return []
-        keep_from = self._compactions[-2]
-        removed = []
-        for i in sorted(b for b in self._written if b <= keep_from):
-            removed.append(f"{self.path}/{BATCH}={i}")
-            self._written.discard(i)
-        for c in [c for c in self._compactions if c < keep_from]:
-            removed.append(f"{self.path}/{COMPACTED}={c}")
-            self._compactions.remove(c)
-        _remove(spark, removed)
-        return removed
+        return _remove(spark, self._covered(spark, self._compactions[-2]))
+
+    def drop_replaced(self, spark: SparkSession, committed: int | None = None) -> list[str]:
+        """Keep only the newest value of each key: compact, then remove all that the copy replaces,
+        as far as this process wrote it. A batch that runs again writes values that the copy has."""
+        newest = self.compact(spark)
+        return [] if newest is None else _remove(spark, self._covered(spark, newest))
+
+    def num_stale(self, spark: SparkSession) -> int:
+        """Stored values that newer ones replace."""
+        folders = [f"{self.path}/{kind}={i}" for kind in (BATCH, COMPACTED) for i in finished_batches(spark, self.path, kind)]
+        if not folders:
+            return 0
+        stored = sum(spark.read.parquet(f).count() for f in folders)
+        return stored - self.read(spark).count()
 
     def writer(self, compact_every: int | None = None, retire: bool = True):
         """A foreachBatch function writing each batch, compacting every ``compact_every`` batches.
@@ -157,21 +189,30 @@ class ChangelogTable:
 class SnapshotTable:
     """A small view rewritten whole after every batch; readers take the newest.
 
-    Of the versions that one instance writes, the newest ``keep`` stay on disk.
-    Versions from earlier runs are never removed.
+    The newest ``keep`` versions stay on disk. Versions that another process wrote are never removed.
     """
 
     def __init__(self, path: str, schema: T.StructType | None = None, keep: int = KEPT_VERSIONS):
         self.path = path.rstrip("/")
         self.schema = schema
         self.keep = max(keep, 2)
-        self._written: list[int] = []
 
     def write(self, view: DataFrame, batch_id: int) -> None:
-        view.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
-        self._written = sorted({*self._written, batch_id})
-        _remove(view.sparkSession, [f"{self.path}/{BATCH}={i}" for i in self._written[: -self.keep]])
-        self._written = self._written[-self.keep :]
+        _write(view, f"{self.path}/{BATCH}={batch_id}")
+        self._keep_newest(view.sparkSession, self.keep, batch_id)
+
+    def _keep_newest(self, spark: SparkSession, keep: int, upto: int) -> list[str]:
+        """Of the versions up to that batch, remove all but the newest."""
+        ids = [i for i in finished_batches(spark, self.path) if i <= upto]
+        return _remove(spark, [f"{self.path}/{BATCH}={i}" for i in ids[:-keep]])
+
+    def drop_replaced(self, spark: SparkSession, committed: int) -> list[str]:
+        """Keep only the current version, and what a batch that may run again starts from."""
+        return self._keep_newest(spark, 1, committed)
+
+    def num_stale(self, spark: SparkSession) -> int:
+        """Stored versions that newer ones replace."""
+        return max(0, len(finished_batches(spark, self.path)) - 1)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The newest finished snapshot (older than ``before`` when given), or None."""
@@ -212,16 +253,14 @@ class MonthVersions:
     Batch N writes the months it changed as version N (``period=P/v=N``) and
     never touches older versions, so it can read them while it writes, and a
     replay of batch N rewrites only version N. The current table takes, for
-    every month, its newest version. Of the versions of a month that one
-    instance writes, the newest ``keep`` stay on disk; those from earlier runs
-    are never removed.
+    every month, its newest version. The newest ``keep`` versions of a month
+    stay on disk; those that another process wrote are never removed.
     """
 
     def __init__(self, path: str, schema: T.StructType, keep: int = KEPT_VERSIONS):
         self.path = path.rstrip("/")
         self.schema = schema
         self.keep = max(keep, 2)
-        self._written: dict[str, list[int]] = {}
 
     def _versions(self, spark: SparkSession, period) -> list[int]:
         fs, folder = _fs(spark, f"{self.path}/period={period}")
@@ -272,6 +311,17 @@ class MonthVersions:
             .parquet(self.path)
         )
         for p in map(str, periods):
-            versions = sorted({*self._written.get(p, []), batch_id})
-            _remove(df.sparkSession, [f"{self.path}/period={p}/v={v}" for v in versions[: -self.keep]])
-            self._written[p] = versions[-self.keep :]
+            _made.add(f"{self.path}/period={p}/v={batch_id}")
+            self._keep_newest(df.sparkSession, p, self.keep, batch_id)
+
+    def _keep_newest(self, spark: SparkSession, period: str, keep: int, upto: int) -> list[str]:
+        versions = [v for v in self._versions(spark, period) if v <= upto]
+        return _remove(spark, [f"{self.path}/period={period}/v={v}" for v in versions[:-keep]])
+
+    def drop_replaced(self, spark: SparkSession, committed: int) -> list[str]:
+        """Keep only the current version of each month, and what a batch that may run again starts from."""
+        return [f for p in self._months(spark) for f in self._keep_newest(spark, p, 1, committed)]
+
+    def num_stale(self, spark: SparkSession) -> int:
+        """Stored versions of months that newer ones replace."""
+        return sum(max(0, len(self._versions(spark, p)) - 1) for p in self._months(spark))

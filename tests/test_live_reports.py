@@ -52,7 +52,7 @@ def test_publish_and_live_report_commands(spark, sf0001):
 
 def test_snapshots_take_bounded_space_and_leave_other_runs_alone(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "t")
-    SnapshotTable(path).write(spark.range(1), 0)
+    spark.range(1).write.parquet(f"{path}/batch_id=0")  # as another process would
     table = SnapshotTable(path, keep=3)
     for i in range(1, 9):
         table.write(spark.range(i), i)

@@ -65,5 +65,5 @@ def test_stream_command_asks_for_stop_words(spark):
 def test_reruns_share_a_stable_folder(spark, sf0001):
     exports.batch_review_report_job(spark, sf0001)
     exports.batch_review_report_job(spark, sf0001)
-    parent = os.path.dirname(workspace.stable(spark, "batch_review_report", sf0001))
-    assert len(os.listdir(parent.removeprefix("file:"))) == 1
+    folder = workspace.stable(spark, "batch_review_report", sf0001)
+    assert sorted(os.listdir(folder.removeprefix("file:"))) == sorted(exports.REPORTS)
