@@ -3,7 +3,8 @@
 A line on many pages of one site is a menu, a notice or a footer; the same line on many sites may
 be a quotation. So pages are grouped by host, the pages that hold a line are divided by all pages
 of the host, and lines above a ratio are dropped. Copies of one page count as one page: they show
-that the page was copied, not that its lines are boilerplate.
+that the page was copied, not that its lines are boilerplate. Where near copies are merged
+afterwards, they can count as one page too.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ def _counted_once(pages: DataFrame, often: DataFrame) -> DataFrame:
     of a common line. Pages with next to nothing of their own are copies, and count as one page.
     """
     common_lines = often.groupBy("site").agg(*[F.collect_set(c).alias(f"{c}s") for c in ("line", "start", "stop")])
+    common_lines = workspace.stored(common_lines, "boilerplate")  # short, and now known to be
     held = pages.join(common_lines.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))
 
     def own(line: Column) -> Column:
@@ -59,8 +61,25 @@ def _counted_once(pages: DataFrame, often: DataFrame) -> DataFrame:
 def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """(site, digests): the lines to drop on each site, from pages with ``site`` and ``text``.
 
-    A page counts a line once, and copies of a page count as one. Blank lines are never
+    A page counts a line once, and pages of equal text count as one. Blank lines are never
     boilerplate. A site has at most (mean lines per page / ratio) such lines however many pages it
+    has, so a list of them stays short. Only digests are shuffled.
+    """
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), _digest))
+    # The null line stands for the page itself, so that one aggregation counts pages and lines.
+    lines = F.concat(F.array(F.lit(None).cast("long")), F.coalesce(F.array_remove(lines, _digest(F.lit(""))), F.array()))
+    held = pages.select("site", F.xxhash64("text").alias("page"), F.explode(lines).alias("line")).distinct()
+    counts = workspace.stored(held.groupBy("site", "line").agg(F.count("*").alias("pages")).filter(F.col("pages") >= least_pages), "boilerplate")
+    totals = counts.filter("line is null").select(F.col("site").alias("of"), F.col("pages").alias("total"))
+    often = counts.filter("line is not null").join(totals, F.col("site").eqNullSafe(F.col("of"))).filter(F.col("pages") > ratio * F.col("total"))
+    return often.groupBy("site").agg(F.collect_list("line").alias("digests"))
+
+
+def boilerplate_among_near_copies(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """The same where near copies count as one page. Pages whose own text is short beside the lines
+    that they share are taken for near copies, so what they share stays, for a later step to merge.
+
+    A page counts a line once. Blank lines are never boilerplate. A site has at most (mean lines per page / ratio) such lines however many pages it
     has, so a list of them stays short. Counts are summed on each task before they are shuffled,
     by site and line.
     """
@@ -96,14 +115,16 @@ def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int =
     )
 
 
-def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES, near_copies: bool = False) -> DataFrame:
     """Remove boilerplate lines from ``text`` of rows (row, site, text).
 
     Adds ``dropped``, the number of removed lines. Rows of a null site form a site of their own. A
     null text stays null; a text whose lines all go becomes empty. Repeated rows count as one page
-    and stay repeated.
+    and stay repeated. With ``near_copies``, those of a page count as one page as well.
     """
-    found = workspace.stored(boilerplate_lines(pages, ratio, least_pages), "boilerplate")
+    find = boilerplate_among_near_copies if near_copies else boilerplate_lines
+    # Stored, so that Spark knows how short the lists are and moves them instead of the texts.
+    found = workspace.stored(find(pages, ratio, least_pages), "boilerplate")
     listed = found.select(F.col("site").alias("of"), "digests")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("digests", _digest(line)))
@@ -140,8 +161,9 @@ def page_main_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(docs: DataFrame) -> DataFrame:
-    """Documents without the lines that are boilerplate of their source; ``n_chars`` follows the text."""
+    """Documents without the lines that are boilerplate of their source; ``n_chars`` follows the
+    text. Near copies of a document count as one, so that much copied documents keep their text."""
     rows = common.packed(docs, site=docs["source"], text=docs["text"])
-    out = drop_boilerplate(rows)
+    out = drop_boilerplate(rows, near_copies=True)
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return out.select(*[new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns])

@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import os
 import sys
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import sha256
@@ -21,6 +20,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,11 +84,15 @@ def _scanner() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
 
 @cache
 def _classes() -> np.ndarray:
-    """The class of every code point."""
-    by_category = {"L": LETTER, "N": NUMBER}
-    out = np.fromiter((by_category.get(unicodedata.category(chr(c))[0], SYMBOL) for c in range(sys.maxunicode + 1)), np.uint8)
-    # The code points with the White_Space property.
-    out[[*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = OTHER_SPACE
+    """The class of every code point, as the tokenizer library's tables of Unicode have it: those of
+    Python are older or newer from one version to the next, and would cut rare scripts otherwise."""
+    every = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    single_bytes = {bytes([b]): b for b in range(256)}
+    out = np.full(sys.maxunicode + 1, SYMBOL, np.uint8)
+    for kind, name in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (OTHER_SPACE, r"\s")):
+        # An encoding that knows only such characters keeps them and drops the rest.
+        found = bytes(tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={}).encode_ordinary(every))
+        out[np.frombuffer(found.decode().encode("utf-32-le"), np.uint32)] = kind
     out[0x20] = SPACE
     return out
 

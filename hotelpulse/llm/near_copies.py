@@ -229,8 +229,10 @@ def document_near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each class, the one of the smallest id, with all its columns."""
-    rows = common.packed(docs, id=common.known_as(), text=docs["text"])
-    first = near_copies(rows).filter("id = class_id").select("id").distinct()
+    """One document of each class, the one of the smallest doc_id, with all its columns. Rows are told
+    apart by id and text, so different texts that share an id all stay, and of repeated rows one does."""
+    rows = common.packed(docs, id=F.xxhash64("doc_id", "text"), known=common.known_as(), text=docs["text"])
+    classes = near_copies(rows).select("id", "class_id").join(rows.select("id", "known"), "id")
+    first = classes.groupBy("class_id").agg(F.min(F.struct("known", "id")).alias("first")).select("first.id")
     # The join leaves equal ids together, so taking one row of each shuffles nothing more.
     return rows.select("id", "row").join(first, "id").dropDuplicates(["id"]).select("row.*")

@@ -28,8 +28,8 @@ CALIBRATING = 200
 SAMPLE = 50_000
 #: Branches of a node, and the vectors that a leaf should hold; at most LEAVES leaves.
 BRANCHES, LEAF_SIZE, LEAVES = 8, 1000, 4096
-#: Vectors of a leaf that one task compares with a query's batch; larger leaves are split.
-BLOCK = 20_000
+#: Vectors of a leaf, and queries that visit it, that one task compares; more are split.
+BLOCK, VISITORS = 20_000, 20_000
 
 
 class Tree:
@@ -76,14 +76,16 @@ class Tree:
             todo += [(c, rows[nearest == j]) for j, c in enumerate(self.children[node]) if (nearest == j).any()]
         return out
 
-    def visits(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first leaves that a best-bin-first walk reaches."""
-        queue, out = [(0.0, 0)], []
+    def visits(self, query: np.ndarray, leaves: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first leaves that a best-bin-first walk reaches: so many at least, and more until
+        they hold ``least`` vectors, where ``held`` has the number in each."""
+        queue, out, found = [(0.0, 0)], [], 0
         near = self.matrix @ query
-        while queue and len(out) < leaves:
+        while queue and (len(out) < leaves or found < least):
             _, node = heappop(queue)
             if not self.children[node]:
                 out.append(int(self.leaf[node]))
+                found += int(held[out[-1]]) if least else 0
             for child in self.children[node]:
                 heappush(queue, (-near[child], child))
         return out
@@ -189,20 +191,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
 
     filed = workspace.stored(base.mapInArrow(file, "id long, ids array<long>, vector array<double>, leaf long"), "vector_search")
     leaves = calibrated_visits(tree, filed, k, recall)
+    sizes = workspace.stored(filed.groupBy("leaf").agg(F.count("*").alias("vectors"), F.sum(F.size("ids")).alias("ids")), "vector_search")
+    held = np.zeros(int(tree.leaf.max()) + 1, np.int64)
+    for row in sizes.collect():  # a few thousand leaves at most
+        held[row["leaf"]] = row["ids"]
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.parts(batches, 2000):
-            visits = [shared.value.visits(q, leaves) for q in _matrix(batch.column("vector"))]
+            visits = [shared.value.visits(q, leaves, held, k + 1) for q in _matrix(batch.column("vector"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(visits, pa.list_(pa.int64()))], names=["query", "vector", "leaves"])
 
     # Queries of equal vectors share one search.
     asked = vectors.join(queries, "id").select("id", "vector").join(base.select("vector", F.col("id").alias("query")), "vector").select("id", "query")
     asked = workspace.stored(asked.distinct(), "vector_search")
     walks = filed.join(asked.select(F.col("query").alias("id")).distinct(), "id").select("id", "vector").mapInArrow(walk, "query long, vector array<double>, leaves array<long>")
-    blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
-    members = filed.join(blocks, "leaf").select("leaf", F.pmod(F.xxhash64("id"), "n").cast("int").alias("block"), "ids", "vector")
-    visiting = walks.select("query", "vector", F.explode("leaves").alias("leaf")).join(blocks, "leaf")
-    visiting = visiting.select("leaf", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"), "query", "vector")
+    walks = workspace.stored(walks.select("query", "vector", F.explode("leaves").alias("leaf")), "vector_search")
+    # Every block of a leaf's vectors meets every block of its visitors.
+    visitors = walks.groupBy("leaf").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("m"))
+    blocks = sizes.select("leaf", F.ceil(F.col("vectors") / BLOCK).cast("int").alias("n")).join(visitors, "leaf")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    members = filed.join(blocks, "leaf").select("leaf", F.pmod(F.xxhash64("id"), "n").cast("int").alias("block"), each("m").alias("visit"), "ids", "vector")
+    visiting = walks.join(blocks, "leaf").select("leaf", each("n").alias("block"), F.pmod(F.xxhash64("query"), "m").cast("int").alias("visit"), "query", "vector")
 
     def compare(visitors: pa.Table, own: pa.Table) -> pa.Table:
         if not len(visitors) or not len(own):
@@ -211,7 +223,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
         found = [_best(asking[i : i + _QUERIES_AT_A_TIME] @ theirs, ids, k + 1) for i in range(0, len(asking), _QUERIES_AT_A_TIME)]
         return pa.table({"query": visitors.column("query"), "found": pa.chunked_array(found)})
 
-    found = visiting.groupBy("leaf", "block").cogroup(members.groupBy("leaf", "block")).applyInArrow(compare, f"query long, found {_FOUND}")
+    found = visiting.groupBy("leaf", "block", "visit").cogroup(members.groupBy("leaf", "block", "visit")).applyInArrow(compare, f"query long, found {_FOUND}")
     best = found.groupBy("query").agg(_merged(k + 1))
     others = F.slice(F.filter("found", lambda f: f["id"] != F.col("id")), 1, k)
     return asked.join(best, "query").select(F.col("id").alias("query_id"), F.posexplode(others).alias("at", "f")).select(

@@ -33,6 +33,22 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.embedding_neighbours(df.where("vec_id in (0, 3)")).count() == 1
 
 
+def test_queries_in_small_clusters_get_all_their_neighbours(spark, monkeypatch):
+    draw = np.random.default_rng(25)
+
+    def centre():
+        z = draw.normal(size=32)
+        return z / np.linalg.norm(z)
+
+    vectors = np.concatenate([centre() + draw.normal(size=(n, 32)) * 0.01 for n in [900] * 7 + [8] * 24])
+    ids = [i for i in range(8000) if i % 20][:6300] + [20 * i for i in range(192)]  # the small clusters ask
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_search, "VISITORS", 50)
+    monkeypatch.setattr(vector_search, "BLOCK", 300)
+    counts = {r["count"] for r in vector_search.embedding_neighbours(df).groupBy("query_id").count().collect()}
+    assert counts == {20}
+
+
 def test_lookup_table_is_even_and_stable():
     shards = [f"s{i}" for i in range(20)]
     table = sharding.lookup_table(shards, 2003)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import hashlib
 import itertools
 import os
@@ -47,6 +49,16 @@ def test_bpe_agrees_with_the_public_library(ranks):
         assert vocabulary.decode(ids, vocabulary.offsets(ids)) == text.encode()
 
 
+def test_characters_have_the_classes_of_the_public_library(ranks):
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    pieces = bpe.Pieces(ranks)
+    # Every character between a letter, a number, a symbol and spaces.
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    for start in range(0, len(every), 50_000):
+        text = "".join(f"a{c}1{c}!{c} {c}" for c in every[start : start + 50_000])
+        assert np.frombuffer(bpe.encode_texts([text], pieces)[0], "<u4").tolist() == library.encode_ordinary(text)
+
+
 def test_bpe_of_odd_rows(spark, odd_documents, ranks):
     got = bpe.token_digests(odd_documents, ranks).collect()
     assert len(got) == len(ODD)
@@ -95,6 +107,12 @@ def test_one_of_each_keeps_the_columns(spark, odd_documents):
     assert sorted(str(r.text)[:5] for r in got.collect()) == ["None", "no id", "xxxxx"]  # blank texts are copies of the null one
 
 
+def test_different_texts_of_one_id_all_stay(spark):
+    rows = [(1, " ".join(words(i, 40))) for i in range(3)] + [(2, " ".join(words(0, 40)))]
+    got = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text for r in got} == {t for _, t in rows} and len(got) == 3
+
+
 def test_blocks_of_a_large_group_meet(monkeypatch, spark):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 4)
     monkeypatch.setattr(near_copies, "BLOCK_SIGNATURES", 5)
@@ -163,8 +181,34 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
         edited = lines[i % 12].split()
         edited[i % 14] = f"new{i}"
         rows.append((200 + i, "a", "\n".join(["menu", *lines[: i % 12], " ".join(edited), *lines[i % 12 + 1 :], *[f"copy {i}"] * (i % 2)])))
-    got = {r.row: r for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "row long, site string, text string")).collect()}
+    pages = spark.createDataFrame(rows, "row long, site string, text string")
+    got = {r.row: r for r in boilerplate.drop_boilerplate(pages, near_copies=True).collect()}
     assert all(got[i].text == text.removeprefix("menu\n") and got[i].dropped == 1 for i, _, text in rows)
+    exact = [r for r in rows if r[0] < 200]  # exact copies always count as one page
+    got = {r.row: r for r in boilerplate.drop_boilerplate(pages.where("row < 200")).collect()}
+    assert all(got[i].text == text.removeprefix("menu\n") and got[i].dropped == 1 for i, _, text in exact)
+
+
+def test_boilerplate_matches_a_plain_count(spark):
+    draw = np.random.default_rng(8)
+    texts = ["\n".join(f"line {n}" for n in draw.zipf(1.4, draw.integers(0, 25))) for _ in range(300)]
+    rows = [(i, "ab"[i % 3 % 2], text) for i, text in enumerate(texts)]
+    got = {r.row: r for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "row long, site string, text string"), ratio=0.1).collect()}
+    for site in "ab":
+        own = {text for _, s, text in rows if s == site}  # copies once
+        counts = Counter(line for text in own for line in set(text.split("\n")) if line)
+        common_lines = {line for line, n in counts.items() if n >= 5 and n > 0.1 * len(own)}
+        assert common_lines
+        for i, s, text in rows:
+            if s == site:
+                assert got[i].text == "\n".join(line for line in text.split("\n") if line not in common_lines)
+
+
+def test_menus_go_from_pages_with_next_to_no_text(spark):
+    menu = "\n".join(" ".join(words(i, 12)) for i in range(400, 430))
+    rows = [(i, "a", f"{menu}\n{' '.join(words(2000 + i, 10))}") for i in range(40)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "row long, site string, text string")).collect()
+    assert all(r.text == " ".join(words(2000 + r.row, 10)) for r in got)
 
 
 def test_long_menus_go_from_pages_with_little_text(spark):
