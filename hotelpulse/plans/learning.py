@@ -60,17 +60,20 @@ def sentiment_pipeline() -> Pipeline:
     )
 
 
-def train_sentiment(reviews: DataFrame, stop: StopWords, test_from: datetime.date = TEST_FROM) -> tuple[PipelineModel, DataFrame]:
+def train_sentiment(reviews: DataFrame, stop: StopWords, test_from: datetime.date = TEST_FROM) -> tuple[PipelineModel | None, DataFrame]:
     """Train on texts dated before ``test_from``; return the model and a one-row evaluation.
 
-    The texts are read twice: to fit, and to score and count all examples.
+    The texts are read twice: to fit, and to score and count all examples. Without a text to
+    learn from there is no model and no accuracy.
     """
     dated = reviews.withColumn("d", parse.review_date()).where(F.col("d").isNotNull())
     examples = text_examples(dated, stop, keep=("d",))
     is_test = F.col("d") >= F.lit(test_from)
-    model = sentiment_pipeline().fit(examples.where(~is_test))
+    learnable = not examples.where(~is_test).isEmpty()
+    model = sentiment_pipeline().fit(examples.where(~is_test)) if learnable else None
+    scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(None).cast("double"))
     right = (F.col("prediction") == F.col("label")).cast("double")
-    counts = model.transform(examples).agg(
+    counts = scored.agg(
         F.count_if(~is_test).alias("num_train"),
         F.count_if(is_test).alias("num_test"),
         F.avg(F.when(is_test, right)).alias("test_accuracy"),
@@ -87,21 +90,23 @@ def sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate on later reviews and save the model for the scoring job."""
     reviews = tables.reviews(spark, data_dir)
     model, evaluation = train_sentiment(reviews, StopWords(tables.stop_words(spark, data_dir)))
-    model.write().overwrite().save(model_path(spark, data_dir))
+    if model:
+        model.write().overwrite().save(model_path(spark, data_dir))
     return evaluation
 
 
-def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
+def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The saved model, trained first if there is none; None where there is nothing to learn from."""
     path = model_path(spark, data_dir)
     if not workspace.exists(spark, path):
         sentiment_model_job(spark, data_dir)
-    return PipelineModel.load(path)
+    return PipelineModel.load(path) if workspace.exists(spark, path) else None
 
 
-def hotel_sentiment(reviews: DataFrame, stop: StopWords, model: PipelineModel) -> DataFrame:
-    """Per named hotel: eligible texts and the share the model calls positive."""
-    named = reviews.where(F.col("Hotel_Name").isNotNull())
-    scored = model.transform(text_examples(named, stop, keep=("Hotel_Name",)))
+def hotel_sentiment(reviews: DataFrame, stop: StopWords, model: PipelineModel | None) -> DataFrame:
+    """Per named hotel: eligible texts and the share the model calls positive, NULL without a model."""
+    examples = text_examples(reviews.where(F.col("Hotel_Name").isNotNull()), stop, keep=("Hotel_Name",))
+    scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(None).cast("double"))
     return scored.groupBy("Hotel_Name").agg(
         F.count(F.lit(1)).alias("num_texts"), F.avg("prediction").alias("positive_share")
     )
@@ -228,7 +233,8 @@ def hotel_geo_clusters(
     vectors = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(workspace.stored(points, "hotel_regions"))
     n_hotels = vectors.count()
     if n_hotels == 0:
-        return hotels.select("Hotel_Name", "Hotel_Address", "lat", "lng", "num_reviews", F.lit(None).cast("int").alias("cluster"))
+        missing = {"cluster": "int", "center_lat": "double", "center_lng": "double", "cluster_hotels": "bigint"}
+        return hotels.select("Hotel_Name", "Hotel_Address", "lat", "lng", "num_reviews", *[F.lit(None).cast(t).alias(c) for c, t in missing.items()])
     sizes = list(range(2, 11))
     while sizes[-1] * 1.4 <= n_hotels**0.5:
         sizes.append(int(sizes[-1] * 1.4))

@@ -21,7 +21,7 @@ def complaint_topics(reviews: DataFrame, stop: StopWords, topics: int = 8, descr
 
     A latent Dirichlet allocation over all negative texts finds the subjects. ``words`` are those
     that describe a subject best, ``num_reviews`` the hotel's texts mainly about it, and ``share``
-    its mean weight in the hotel's texts. Texts without words take no part; without any text the
+    its mean weight in the hotel's texts. Texts without words, or with none of the vocabulary, take no part; without any text the
     result is empty. The model holds one weight for each subject and word of a vocabulary of
     ``VOCABULARY`` words, whatever the number of reviews.
     """
@@ -38,6 +38,7 @@ def complaint_topics(reviews: DataFrame, stop: StopWords, topics: int = 8, descr
         "topic int, words array<string>",
     )
     weights = model.transform(counted).select("Hotel_Name", vector_to_array("topicDistribution").alias("weights"))
+    weights = weights.where(F.array_max("weights") > 0)  # others have no word of the vocabulary
     per_hotel = (
         weights.select("Hotel_Name", F.array_position("weights", F.array_max("weights")).alias("main"), F.posexplode("weights").alias("topic", "weight"))
         .groupBy("Hotel_Name", "topic")

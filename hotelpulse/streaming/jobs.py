@@ -594,23 +594,25 @@ TRENDING = T.StructType(
 )
 
 
-def trending_tables(out: str) -> tuple[MonthVersions, MonthVersions]:
+def trending_tables(out: str) -> tuple[ChangelogTable, MonthVersions]:
     """The stored counts and rankings of trending words."""
-    return MonthVersions(f"{out}/counts", MONTH_COUNTS), MonthVersions(f"{out}/rankings", TRENDING)
+    counts = ChangelogTable(f"{out}/counts", ["polarity", "word", "period"], MONTH_COUNTS, parted_by=["period"])
+    return counts, MonthVersions(f"{out}/rankings", TRENDING)
 
 
-def start_trending_keywords(source: DataFrame, stop: StopWords, out: str, checkpoint: str, k: int = 5, trigger: dict = DRAIN) -> StreamingQuery:
+def start_trending_keywords(
+    source: DataFrame, stop: StopWords, out: str, checkpoint: str, k: int = 5, trigger: dict = DRAIN, compact_every: int | None = COMPACT_EVERY
+) -> StreamingQuery:
     """Trending words kept current by re-ranking only the months a batch can change.
 
-    Counts per (polarity, word, month) come from an update-mode aggregate;
-    each batch merges its changed counts into a count table partitioned by
-    month, writing new versions of only the months it touched. A count
-    change in month m moves the rises of m and m+1, so only those months are
-    ranked again, from the counts of m-1..m+1. Counts are absolute totals and
-    a batch reads only versions older than itself, so a replayed batch writes
-    the same months again.
+    Counts per (polarity, word, month) come from an update-mode aggregate, and
+    each batch adds the counts it changed to a changelog parted by month. A
+    count change in month m moves the rises of m and m+1, so only those months
+    are ranked again, from the counts of m-1..m+1. Counts are absolute totals,
+    so a replayed batch writes the same counts and ranks the same months again.
     """
     counts_table, ranks_table = trending_tables(out)
+    write_counts = counts_table.writer(compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch) as changed:
@@ -621,14 +623,8 @@ def start_trending_keywords(source: DataFrame, stop: StopWords, out: str, checkp
         touched = [r.period for r in changed.select("period").distinct().collect()]
         if not touched:
             return
-        stored = counts_table.read(spark, _months_around(touched, 1, 1), before=batch_id)
-        fresh = changed.select(*MONTH_COUNTS.fieldNames())
-        kept = stored.where(F.col("period").isin(touched)).join(
-            fresh.select("polarity", "word", "period"), ["polarity", "word", "period"], "left_anti"
-        )
-        updated = kept.unionByName(fresh)
-        counts_table.write(updated, batch_id, touched)
-        around = stored.where(~F.col("period").isin(touched)).unionByName(updated)
+        write_counts(changed.select(*MONTH_COUNTS.fieldNames()), batch_id)
+        around = counts_table.read(spark).where(F.col("period").isin(_months_around(touched, 1, 1)))
         rerank = _months_around(touched, 0, 1)
         ranked = words.trending_from_counts(around.withColumn("midx", parse.month_index(F.col("period"))), k)
         # one placeholder row per re-ranked month, so a month whose rankings

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,8 +42,8 @@ KEPT_VERSIONS = 10
 _made: set[str] = set()
 
 
-def _write(df: DataFrame, folder: str) -> None:
-    df.write.mode("overwrite").parquet(folder)
+def _write(df: DataFrame, folder: str, parted_by: Sequence[str] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*parted_by).parquet(folder)
     _made.add(folder)
 
 
@@ -89,16 +89,24 @@ def finished_batches(spark: SparkSession, path: str, prefix: str = BATCH) -> lis
 
 
 class ChangelogTable:
-    """A keyed table kept current by writing each batch's changed keys."""
+    """A keyed table kept current by writing each batch's changed keys.
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType | None = None):
+    With ``parted_by``, some of the keys, a filter on those reads only the folders it needs. Such a
+    table needs a schema, since a batch without changes leaves no file.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType | None = None, parted_by: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.parted_by = list(parted_by)
         self._compactions: list[int] = []
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
-        _write(changed, f"{self.path}/{BATCH}={batch_id}")
+        _write(changed, f"{self.path}/{BATCH}={batch_id}", self.parted_by)
+
+    def _reader(self, spark: SparkSession, *more: T.StructField) -> DataFrameReader:
+        return spark.read.schema(T.StructType([*self.schema.fields, *more])) if self.parted_by else spark.read
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: for each key, its row from the newest batch that wrote it.
@@ -117,9 +125,9 @@ class ChangelogTable:
         if ids:
             # one scan over every newer batch folder; the folder name gives batch_id
             paths = [f"{self.path}/{BATCH}={i}" for i in ids]
-            parts.append(spark.read.option("basePath", self.path).parquet(*paths))
+            parts.append(self._reader(spark, T.StructField(BATCH, T.IntegerType())).option("basePath", self.path).parquet(*paths))
         if base:
-            compacted = spark.read.parquet(f"{self.path}/{COMPACTED}={since}").withColumn(BATCH, F.lit(since))
+            compacted = self._reader(spark).parquet(f"{self.path}/{COMPACTED}={since}").withColumn(BATCH, F.lit(since))
             parts.append(compacted.select(*parts[0].columns) if parts else compacted)
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in rows.columns if c not in self.keys and c != BATCH]
@@ -139,7 +147,7 @@ class ChangelogTable:
             # already compacted up to this batch (e.g. a replayed batch): the
             # copy is complete and is what a read would start from
             return ids[-1]
-        _write(self.read(spark), f"{self.path}/{COMPACTED}={ids[-1]}")
+        _write(self.read(spark), f"{self.path}/{COMPACTED}={ids[-1]}", self.parted_by)
         self._compactions.append(ids[-1])
         return ids[-1]
 
@@ -166,7 +174,7 @@ class ChangelogTable:
         folders = [f"{self.path}/{kind}={i}" for kind in (BATCH, COMPACTED) for i in finished_batches(spark, self.path, kind)]
         if not folders:
             return 0
-        stored = sum(spark.read.parquet(f).count() for f in folders)
+        stored = sum(self._reader(spark).parquet(f).count() for f in folders)
         return stored - self.read(spark).count()
 
     def writer(self, compact_every: int | None = None, retire: bool = True):

@@ -43,3 +43,12 @@ def test_geo_clusters_cover_located_hotels(spark, odd):
     # hotels of one city share a cluster: mean distance to the own center is small
     spread = clusters.agg(F.avg(F.abs(F.col("lat") - F.col("center_lat")) + F.abs(F.col("lng") - F.col("center_lng")))).first()[0]
     assert spread < 2.0
+
+
+def test_reports_without_reviews_keep_their_columns(spark, sf001):
+    reviews, stop = tables.reviews(spark, sf001), StopWords(tables.stop_words(spark, sf001))
+    none = reviews.limit(0)
+    model, evaluation = learning.train_sentiment(none, stop)
+    assert model is None and tuple(evaluation.first()) == (0, 0, None)
+    assert learning.hotel_sentiment(reviews, stop, None).where("positive_share is not null").count() == 0
+    assert learning.hotel_geo_clusters(none).dtypes == learning.hotel_geo_clusters(reviews, k=2).dtypes
