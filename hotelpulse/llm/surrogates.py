@@ -1,6 +1,7 @@
 """Replace personal data by surrogates of the same kind and form.
 
-Addresses, numbers, secrets and titled names are found by pattern. Each distinct entity gets one
+Addresses, numbers, secrets and titled names are found by pattern, and further mentions of a name by
+the titled one in the same text. Each distinct entity gets one
 surrogate, derived from it with a secret key, so every mention of it, in any document and any
 spelling, changes alike. Surrogates keep the entity's format, script, letter case and gender. All
 surrogates are checked against each other and against the real entities; on a collision, the
@@ -28,14 +29,22 @@ PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     "address": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![\p{N}-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "address6": r"(?<![\p{L}\p{N}:])(?=[0-9a-fA-F:]*[0-9])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![\p{L}\p{N}:])",
+    "account": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    # With a country code; in pairs of digits; with an area code that starts with 0; and as 3-3-4.
+    "phone": r"\+(?=(?:[ .()-]*[0-9]){8,15}(?![0-9]))[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})){2,6}(?![0-9])"
+    r"|(?<![\p{N}.-])0[0-9](?:[ .-][0-9]{2}){4}(?![\p{N}-])"
+    r"|(?<![\p{N}.-])(?=(?:[ /-]?[0-9]){9,12}(?![0-9]))0[0-9]{1,4}[ /-][0-9]{3,8}(?:[ -][0-9]{3,5})?(?![\p{N}-])"
+    r"|(?<![\p{N}-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
     "number": r"(?<![\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{N}-])",
     "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Entities known by their digits, which keep their letters and separators.
+NUMBERS = ("phone", "card", "number", "account")
 #: What a text with an entity has in any case; quick to look for.
-_HINT = rf"@|[0-9]{{3}}|[0-9]\.[0-9]+\.[0-9]|(?:{TITLES})\.? \p{{Lu}}"
+_HINT = rf"@|[0-9]{{3}}|[0-9]\.[0-9]+\.[0-9]|[0-9][ .-][0-9]{{2}}[ .-][0-9]{{2}}[ .-]|[0-9a-fA-F]::[0-9a-fA-F]|(?:{TITLES})\.? \p{{Lu}}"
 
 FIRST_NAMES = {
     "latin female": "Alma Bianca Carla Dora Edith Flora Greta Helen Irma Judith Karen Lydia Marta Nora Olga Paula Rita Sonia Tessa Vera".split(),
@@ -65,7 +74,7 @@ def identity(kind: Column, entity: Column) -> Column:
     """What all spellings of an entity have in common: the digits of a number, the lower-case
     letters of an address, a name without its title."""
     digits = F.regexp_replace(entity, "[^0-9]", "")
-    return F.when(kind.isin("phone", "card", "number"), digits).when(kind == "name", F.lower(_name(entity))).otherwise(F.lower(entity))
+    return F.when(kind.isin(*NUMBERS), digits).when(kind == "name", F.lower(_name(entity))).otherwise(F.lower(entity))
 
 
 def _chosen(values: list[str], digest: Column, at: int) -> Column:
@@ -87,6 +96,7 @@ def surrogate(key: str, kind: Column, known: Column, gender: Column, draw: Colum
     email = F.concat(F.substring(letters, F.lit(1), F.greatest(local, F.lit(6))), F.lit("@"), _chosen(["example.com", "example.net", "example.org"], digest, 100))
     octet = lambda at: F.conv(F.substring(digest, at, 2), 16, 10)
     address = F.concat_ws(".", F.lit("10"), octet(1), octet(3), octet(5))  # a private network
+    address6 = F.concat_ws(":", F.concat(F.lit("fd"), F.substring(digest, 1, 2)), *[F.substring(digest, at, 4) for at in range(3, 31, 4)])
     first, last = keyed(F.substring_index(known, " ", 1)), keyed(F.substring_index(known, " ", -1))
     cyrillic = known.rlike(r"\p{IsCyrillic}")
 
@@ -100,6 +110,7 @@ def surrogate(key: str, kind: Column, known: Column, gender: Column, draw: Colum
         F.when(kind == "email", email)
         .when(kind == "secret", F.substring(digest, F.lit(1), F.length(known)))
         .when(kind == "address", address)
+        .when(kind == "address6", address6)
         .when(kind == "name", F.when(cyrillic, named("cyrillic")).otherwise(named("latin")))
         .otherwise(number)
     )
@@ -111,7 +122,7 @@ def in_the_form_of(entity: Column, kind: Column, new: Column) -> Column:
     number = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(c.between("0", "9"), F.substring(new, digits_upto(i), F.lit(1))).otherwise(c)), "")
     title = F.substring(entity, F.lit(1), F.length(entity) - F.length(_name(entity)))
     return (
-        F.when(kind.isin("phone", "card", "number"), number)
+        F.when(kind.isin(*NUMBERS), number)
         .when(kind == "name", F.concat(title, F.when(_name(entity) == F.upper(_name(entity)), F.upper(new)).otherwise(new)))
         .when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(new))
         .otherwise(new)
@@ -138,10 +149,21 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"entities still share surrogates after {MOST_DRAWS} draws")
 
 
+def _renamed(text: Column, names: Column) -> Column:
+    """The text with further mentions of names (real, new), whole or by the last name."""
+
+    def replace(text: Column, name: Column) -> Column:
+        whole = lambda real: F.concat(F.lit(r"(?<!\p{L})\Q"), real, F.lit(r"\E(?!\p{L})"))
+        text = F.regexp_replace(text, whole(name["real"]), name["new"])
+        return F.regexp_replace(text, whole(F.substring_index(name["real"], " ", -1)), F.substring_index(name["new"], " ", -1))
+
+    return F.aggregate(names, text, replace)
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in rows (row, id, text): (row, text, replaced).
 
-    ``replaced`` counts the mentions. Texts without personal data, null ones included, stay as
+    ``replaced`` counts the mentions found by pattern. Texts without personal data, null ones included, stay as
     they are and aren't shuffled. Repeated rows change alike.
     """
     docs = docs.withColumn("entities", F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))))
@@ -152,9 +174,13 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     gender = F.when(F.col("entity").rlike(rf"^(?:{FEMALE_TITLES})\.? "), "f").when(F.col("entity").rlike(rf"^(?:{MALE_TITLES})\.? "), "m")
     mentions = workspace.stored(mentions.withColumn("known", identity(F.col("kind"), F.col("entity"))).withColumn("gender", gender), "surrogates")
     spelled = in_the_form_of(F.col("entity"), F.col("kind"), F.col("new"))
-    new = mentions.join(distinct_surrogates(mentions, key), ["kind", "known"]).select("id", "same", F.struct("at", spelled.alias("new")).alias("new"))
-    new = new.groupBy("id", "same").agg(F.array_sort(F.collect_set("new")).alias("new"))
-    gaps = F.split("text", _ANY, -1)
+    new = mentions.join(distinct_surrogates(mentions, key), ["kind", "known"]).select(
+        "id", "same", F.struct("at", spelled.alias("new")).alias("mention"), F.when(F.col("kind") == "name", F.struct(_name(F.col("entity")).alias("real"), _name(spelled).alias("new"))).alias("name")
+    )
+    # Longer names first, so that a name within another one doesn't cut it.
+    longest_first = lambda a, b: F.length(b["real"]) - F.length(a["real"])
+    new = new.groupBy("id", "same").agg(F.array_sort(F.collect_set("mention")).alias("new"), F.array_sort(F.array_sort(F.collect_set("name")), longest_first).alias("names"))
+    gaps = F.transform(F.split("text", _ANY, -1), lambda gap: F.when(F.size("names") > 0, _renamed(gap, F.col("names"))).otherwise(gap))
     whole = F.array_join(F.zip_with(gaps, F.col("new.new"), lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), "")
     return clean.unionByName(found.join(new, ["id", "same"]).select("row", whole.alias("text"), F.size("new").alias("replaced")))
 

@@ -247,6 +247,23 @@ def test_surrogates_keep_form_and_identity(spark):
     assert got[4].text is None and got[5].text == "" and got[6].text == rows[5][1] and got[6].replaced == 0
 
 
+def test_further_mentions_and_forms(spark):
+    # Made-up people, numbers and addresses.
+    forms = ["+33 1 23 45 67 89", "06 12 34 56 78", "020 7946 0958", "030 12345678", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "2001:db8:85a3::8a2e:370:7334", "2001:db8:0:1:2:3:4:5"]
+    clean = "At 12:30:45 on 01/2024 or 2023-01-15, std::vector had 10 20 30 items; Anna said 1 000 000."
+    rows = [(i, f"Reach me: {form}, please") for i, form in enumerate(forms)]
+    rows += [(100, "Dr Anna Weber called. Anna Weber said yes, and Weber left. Webern is a town."), (101, clean)]
+    got = {r.doc_id: r.text for r in surrogates.document_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, form in enumerate(forms):
+        new = got[i].removeprefix("Reach me: ").removesuffix(", please")
+        assert new != form and not any(part in new for part in form.replace(":", " ").split()[1:] if len(part) > 3), (form, new)
+        if ":" not in form:
+            assert [c for c in new if not c.isdigit()] == [c for c in form if not c.isdigit()]
+    first, last = got[100].split()[1:3]
+    assert got[100] == f"Dr {first} {last} called. {first} {last} said yes, and {last} left. Webern is a town." and last != "Weber"
+    assert got[101] == clean
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Made-up numbers: two digits leave few surrogates, so most first draws collide.
     rows = [("phone", f"1{i:02d}", None) for i in range(60)]
