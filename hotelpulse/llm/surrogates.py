@@ -167,6 +167,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     they are and aren't shuffled. Repeated rows change alike.
     """
     docs = docs.withColumn("entities", F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))))
+    docs = workspace.stored(docs, "surrogates")  # searching the texts costs more than reading them again
     has_any = F.coalesce(F.size("entities") > 0, F.lit(False))
     clean = docs.filter(~has_any).select("row", "text", F.lit(0).alias("replaced"))
     found = docs.filter(has_any).withColumn("same", F.xxhash64("text"))
