@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hotelpulse import tables
 from hotelpulse.functions.text import StopWords
-from hotelpulse.plans import approx, exports, hotels, learning, quality, scores, search, topics, trends, words
+from hotelpulse.plans import approx, cube, destinations, exports, hotels, incidents, learning, quality, scores, search, topics, trends, words
 from hotelpulse.sources import files, topic
 from hotelpulse.streaming import jobs, services
 
@@ -58,6 +58,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hotel_scorecard": words.hotel_scorecard_job,
     "hotel_directory": hotels.hotel_directory_job,
     "hotel_nearest_rivals": hotels.hotel_nearest_rivals_job,
+    "hotel_incident_bursts": incidents.hotel_incident_bursts_job,
+    "guest_destinations": destinations.guest_destinations_job,
+    "dashboard_cube": cube.dashboard_cube_job,
     "review_duplicates": quality.review_duplicates_job,
     "review_quality_report": quality.review_quality_report_job,
     "clean_reviews": quality.clean_reviews_job,
