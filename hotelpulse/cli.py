@@ -22,7 +22,7 @@ from hotelpulse import tables
 from hotelpulse.functions.text import StopWords
 from hotelpulse.plans import approx, cube, destinations, exports, hotels, incidents, learning, quality, scores, search, topics, trends, words
 from hotelpulse.sources import files, topic
-from hotelpulse.streaming import jobs, services
+from hotelpulse.streaming import alerts, jobs, services
 
 # Batch reports by name; each reads the tables of a data folder.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -90,6 +90,7 @@ STREAMS: dict[str, Starter] = {
     "quarantine": lambda s, stop, out, cp, trig: [jobs.start_invalid_message_quarantine(s, out, cp, trig)],
     "live-reports": services.start_live_reports,
     "scorecard": services.start_hotel_scorecard,
+    "satisfaction-alerts": lambda s, stop, out, cp, trig: [alerts.start_satisfaction_alerts(s, out, cp, trig)],
     "late-records": lambda s, stop, out, cp, trig: [jobs.start_late_records(s, out, cp, trig)],
 }
 
@@ -101,7 +102,7 @@ def _live(name: str) -> Starter:
 STREAMS |= {name.replace("_", "-"): _live(name) for name in jobs.LIVE_REPORTS}
 
 # Stream jobs that count no words.
-WITHOUT_STOP_WORDS = {"land", "quarantine", "late-records"} | {
+WITHOUT_STOP_WORDS = {"land", "quarantine", "late-records", "satisfaction-alerts"} | {
     name.replace("_", "-") for name, report in jobs.LIVE_REPORTS.items() if not report.counts_words
 }
 
