@@ -34,11 +34,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hotelpulse import tables, workspace
 from hotelpulse.functions import messages as msg
 from hotelpulse.functions import parse
-from hotelpulse.functions.text import StopWords
+from hotelpulse.functions.text import StopWords, explode_words
 from hotelpulse.operators import ranking, scan, stats
 from hotelpulse.plans import approx, quality, scores, trends, words
 from hotelpulse.sources import topic
-from hotelpulse.streaming.sinks import ChangelogTable, MonthVersions, SnapshotTable, finished_batches
+from hotelpulse.streaming.sinks import ChangelogTable, MonthVersions, SnapshotTable, TallyTable, finished_batches
 from hotelpulse.tables import REVIEW_COLUMNS
 
 DRAIN = {"availableNow": True}
@@ -122,6 +122,16 @@ def start_changelog(df: DataFrame, table: ChangelogTable, checkpoint: str, trigg
     return _foreach(df, "update", checkpoint, trigger, name, table.writer(compact_every))
 
 
+def start_tally(rows: DataFrame, table: TallyTable, checkpoint: str, trigger: dict, name: str, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Count the rows of a stream by the table's keys, batch by batch and without stream state."""
+    add = table.writer(compact_every)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add(batch.groupBy(*table.keys).agg(F.count(F.lit(1)).alias("count")), batch_id)
+
+    return _foreach(rows.select(*table.keys), "append", checkpoint, trigger, name, write)
+
+
 @contextmanager
 def persisted(batch: DataFrame):
     """Keep a micro-batch cached while a sink reads it more than once.
@@ -300,28 +310,35 @@ DASHBOARD_KEYS = {
 }
 
 
+def dashboard_table(out: str, name: str) -> ChangelogTable:
+    """The stored table of a dashboard output."""
+    keys = DASHBOARD_KEYS[name]
+    return (TallyTable if "word" in keys else ChangelogTable)(f"{out}/{name}", keys)
+
+
 def start_review_dashboard(
     source: DataFrame, stop: StopWords, out: str, checkpoint: str, trigger: dict = DRAIN, compact_every: int | None = COMPACT_EVERY
 ) -> dict[str, StreamingQuery]:
     """Hotel scores, positive and negative word counts and seasonal scores, kept current.
 
-    Four update-mode aggregates, each with its own checkpoint and changelog
-    output, so each can be restarted or rebuilt on its own.
+    Four queries, each with its own checkpoint and output, so each can be restarted or rebuilt on
+    its own. Scores are update-mode aggregates with a row of state for each hotel or season; words,
+    of which there is no end, are counted batch by batch and added up in the stored table.
     """
     outputs = {
-        "hotel_scores": scores.hotel_score_table(decode(source, SCORE_FIELDS)),
-        "positive_words": words.word_count_table(decode(source, TEXT_FIELDS), stop, words.POSITIVE),
-        "negative_words": words.word_count_table(decode(source, TEXT_FIELDS), stop, words.NEGATIVE),
-        "seasonal_scores": scores.seasonal_score_table(decode(source, SEASON_FIELDS)),
+        "hotel_scores": (start_changelog, scores.hotel_score_table(decode(source, SCORE_FIELDS))),
+        "positive_words": (start_tally, explode_words(decode(source, TEXT_FIELDS), words.POSITIVE, stop, ["Hotel_Name"])),
+        "negative_words": (start_tally, explode_words(decode(source, TEXT_FIELDS), words.NEGATIVE, stop, ["Hotel_Name"])),
+        "seasonal_scores": (start_changelog, scores.seasonal_score_table(decode(source, SEASON_FIELDS))),
     }
     return {
-        name: start_changelog(df, ChangelogTable(f"{out}/{name}", DASHBOARD_KEYS[name]), checkpoint, trigger, name, compact_every)
-        for name, df in outputs.items()
+        name: start(rows, dashboard_table(out, name), checkpoint, trigger, name, compact_every)
+        for name, (start, rows) in outputs.items()
     }
 
 
 def read_dashboard(spark: SparkSession, out: str, name: str) -> DataFrame:
-    table = ChangelogTable(f"{out}/{name}", DASHBOARD_KEYS[name]).read(spark)
+    table = dashboard_table(out, name).read(spark)
     order = {
         "hotel_scores": scores.order_hotel_scores,
         "seasonal_scores": scores.order_seasonal_scores,
@@ -432,6 +449,9 @@ class LiveReport:
     view: Callable[[DataFrame], DataFrame] | None = None
     counts_words: bool = False
 
+    def table(self, out: str) -> ChangelogTable | SnapshotTable:
+        return ChangelogTable(out, self.keys) if self.keys else SnapshotTable(out)
+
 
 LIVE_REPORTS = {
     "nationality_scores": LiveReport(
@@ -483,13 +503,12 @@ def start_live_report(
 ) -> StreamingQuery:
     """Keep one of LIVE_REPORTS current under ``out``; read it with :func:`read_live_report`."""
     report = LIVE_REPORTS[name]
-    rows = report.aggregate(source, stop)
+    rows, table = report.aggregate(source, stop), report.table(out)
     if report.keys:
-        return start_changelog(rows, ChangelogTable(out, report.keys), checkpoint, trigger, name)
-    snap = SnapshotTable(out)
+        return start_changelog(rows, table, checkpoint, trigger, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snap.write(report.view(batch), batch_id)
+        table.write(report.view(batch), batch_id)
 
     return _foreach(rows, "complete", checkpoint, trigger, name, write)
 
@@ -497,8 +516,7 @@ def start_live_report(
 def read_live_report(spark: SparkSession, name: str, out: str) -> DataFrame:
     """The current rows of a live report."""
     report = LIVE_REPORTS[name]
-    table = ChangelogTable(out, report.keys) if report.keys else SnapshotTable(out)
-    return table.read(spark).select(*report.columns)
+    return report.table(out).read(spark).select(*report.columns)
 
 
 def _live_report_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

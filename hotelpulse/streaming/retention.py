@@ -22,7 +22,7 @@ Table = ChangelogTable | MonthVersions | SnapshotTable
 
 def dashboard_tables(out: str, checkpoint: str) -> dict[str, list[tuple[Table, str]]]:
     """The stored tables of each dashboard output, with the checkpoints of their streams."""
-    return {name: [(ChangelogTable(f"{out}/{name}", keys), f"{checkpoint}/{name}")] for name, keys in jobs.DASHBOARD_KEYS.items()}
+    return {name: [(jobs.dashboard_table(out, name), f"{checkpoint}/{name}")] for name in jobs.DASHBOARD_KEYS}
 
 
 def trending_tables(out: str, checkpoint: str) -> dict[str, list[tuple[Table, str]]]:

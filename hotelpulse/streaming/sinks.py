@@ -130,7 +130,9 @@ class ChangelogTable:
             compacted = self._reader(spark).parquet(f"{self.path}/{COMPACTED}={since}").withColumn(BATCH, F.lit(since))
             parts.append(compacted.select(*parts[0].columns) if parts else compacted)
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        values = [c for c in rows.columns if c not in self.keys and c != BATCH]
+        return self._merged(rows, [c for c in rows.columns if c not in self.keys and c != BATCH])
+
+    def _merged(self, rows: DataFrame, values: list[str]) -> DataFrame:
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return latest.select(*self.keys, *[F.col("v")[c].alias(c) for c in values])
 
@@ -194,6 +196,17 @@ class ChangelogTable:
         return write
 
 
+class TallyTable(ChangelogTable):
+    """A keyed table of counts to which each batch adds its own.
+
+    A batch writes only what it counted itself, and readers add up. So the stream holds no state,
+    however many keys there are, and a batch that runs again replaces its own counts.
+    """
+
+    def _merged(self, rows: DataFrame, values: list[str]) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
 class SnapshotTable:
     """A small view rewritten whole after every batch; readers take the newest.
 

@@ -88,6 +88,24 @@ def test_changelog_compaction_keeps_the_table(spark):
     assert got == {"a": 2, "b": 5, None: 3}
 
 
+def test_counts_add_up_without_stream_state_and_a_repeated_batch_changes_nothing(spark):
+    from hotelpulse.streaming.sinks import TallyTable
+
+    base = tempfile.mkdtemp(prefix="tally-")
+    topic_dir, cp = os.path.join(base, "topic"), os.path.join(base, "cp")
+    table = TallyTable(os.path.join(base, "t"), ["k"])
+    for rows in (["a", "a", None], ["a", "b"], ["b", None]):
+        spark.createDataFrame([(k,) for k in rows], "k string").coalesce(1).write.mode("append").parquet(topic_dir)
+        source = spark.readStream.schema("k string").parquet(topic_dir)
+        jobs.drain([jobs.start_tally(source, table, cp, jobs.DRAIN, "tally", compact_every=2)])
+    expected = {"a": 3, "b": 2, None: 2}
+    assert {r.k: r["count"] for r in table.read(spark).collect()} == expected
+    assert os.listdir(table.path).count("compacted=1") == 1 and not os.path.exists(os.path.join(cp, "tally", "state"))
+    again = spark.createDataFrame([("a", 1), ("b", 1)], "k string, count long")
+    table.writer(compact_every=2)(again, 1)  # the batch that was compacted runs again
+    assert {r.k: r["count"] for r in table.read(spark).collect()} == expected
+
+
 def test_landing_writes_each_record_once_across_restart(spark, odd):
     base = tempfile.mkdtemp(prefix="landing-")
     topic_dir, out, cp = (os.path.join(base, p) for p in ("topic", "out", "cp"))
