@@ -164,13 +164,12 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in rows (row, id, text): (row, text, replaced).
 
     ``replaced`` counts the mentions found by pattern. Texts without personal data, null ones included, stay as
-    they are and aren't shuffled. Repeated rows change alike.
+    they are. Repeated rows change alike. Texts are searched once, and what is found is stored without them.
     """
-    docs = docs.withColumn("entities", F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))))
-    docs = workspace.stored(docs, "surrogates")  # searching the texts costs more than reading them again
-    has_any = F.coalesce(F.size("entities") > 0, F.lit(False))
-    clean = docs.filter(~has_any).select("row", "text", F.lit(0).alias("replaced"))
-    found = docs.filter(has_any).withColumn("same", F.xxhash64("text"))
+    hinted = F.coalesce(F.col("text").rlike(_HINT), F.lit(False))
+    clean = docs.filter(~hinted).select("row", "text", F.lit(0).alias("replaced"))
+    docs = docs.filter(hinted).withColumn("same", F.xxhash64("text"))
+    found = workspace.stored(docs.select("id", "same", F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("entities")), "surrogates")
     mentions = found.select("id", "same", F.posexplode("entities").alias("at", "entity")).withColumn("kind", F.coalesce(kind_of(F.col("entity")), F.lit("card")))
     gender = F.when(F.col("entity").rlike(rf"^(?:{FEMALE_TITLES})\.? "), "f").when(F.col("entity").rlike(rf"^(?:{MALE_TITLES})\.? "), "m")
     mentions = workspace.stored(mentions.withColumn("known", identity(F.col("kind"), F.col("entity"))).withColumn("gender", gender), "surrogates")
@@ -183,7 +182,10 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     new = new.groupBy("id", "same").agg(F.array_sort(F.collect_set("mention")).alias("new"), F.array_sort(F.array_sort(F.collect_set("name")), longest_first).alias("names"))
     gaps = F.transform(F.split("text", _ANY, -1), lambda gap: F.when(F.size("names") > 0, _renamed(gap, F.col("names"))).otherwise(gap))
     whole = F.array_join(F.zip_with(gaps, F.col("new.new"), lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), "")
-    return clean.unionByName(found.join(new, ["id", "same"]).select("row", whole.alias("text"), F.size("new").alias("replaced")))
+    has_any = F.col("new").isNotNull()
+    # Stored, the surrogates have a known size: if they are few, Spark takes them to the texts.
+    changed = docs.join(workspace.stored(new, "surrogates"), ["id", "same"], "left")
+    return clean.unionByName(changed.select("row", F.when(has_any, whole).otherwise(F.col("text")).alias("text"), F.when(has_any, F.size("new")).otherwise(0).alias("replaced")))
 
 
 def document_surrogates(docs: DataFrame, key: str) -> DataFrame:
