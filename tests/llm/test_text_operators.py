@@ -227,6 +227,20 @@ def test_quality_ranking_on_held_out_documents(spark, sf001):
     assert got["score"].between(0, 1).all()
 
 
+def test_quality_is_learnt_from_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    size, good = len(quality_ranking.features("")), np.arange(300) % 3 > 0
+    x = draw.normal(size=(300, size)) + 0.4 * good[:, None]
+    model = quality_ranking.fit(spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, x)], "good boolean, features array<double>").repartition(3))
+    scaled = np.clip((x - x.mean(0)) / x.std(0), -8, 8)
+    difference = (scaled[good][:, None] - scaled[~good]).reshape(-1, size)  # every pair of a good and a bad one
+    lost = 1 / (1 + np.exp(difference @ model.weights))
+    assert np.abs(1e-3 * model.weights - lost @ difference / len(difference)).max() < 1e-4  # the loss is at its least
+    sums = scaled @ model.weights
+    errors = [(good & (sums < cut)).sum() + (~good & (sums >= cut)).sum() for cut in [*sums, np.inf]]
+    assert (good != (model.scores(x) >= quality_ranking.ACCEPTED)).sum() == min(errors)
+
+
 def test_quality_of_odd_rows(spark, odd_documents):
     labels = spark.createDataFrame([(3, 1), (2, None), (None, 0)], "doc_id long, quality int")
     assert quality_ranking.document_quality(odd_documents, labels).where("score between 0 and 1").count() == len(ODD)
