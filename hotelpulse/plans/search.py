@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotelpulse import tables, workspace
@@ -57,13 +57,15 @@ def search_reviews(reviews: DataFrame, requests: DataFrame, stop: StopWords, n:
     return best_matches(matched, ids, RESULT_COLUMNS, n)
 
 
-def complete_matches(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
+def complete_matches(occurrences: DataFrame, terms: DataFrame, found: Column | None = None) -> DataFrame:
     """(request_id, review_id, hits): the reviews that hold every term of a request, from rows
-    (review_id, word, hits)."""
+    (review_id, word, hits). ``found`` counts the different terms of a review's rows, if there is
+    a cheaper way than to collect them."""
+    found = F.size(F.collect_set("term")) if found is None else found
     return (
         occurrences.join(terms, occurrences.word == terms.term)
         .groupBy("request_id", "review_id", "n_terms")
-        .agg(F.size(F.collect_set("term")).alias("found"), F.sum("hits").cast("bigint").alias("hits"))
+        .agg(found.alias("found"), F.sum("hits").cast("bigint").alias("hits"))
         .where(F.col("found") == F.col("n_terms"))
         .select("request_id", "review_id", "hits")
     )

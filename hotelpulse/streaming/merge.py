@@ -26,12 +26,18 @@ def _digest() -> Column:
 
 
 def _distinct(cleaned: DataFrame, source: str) -> DataFrame:
-    return cleaned.select(*COLUMNS, F.lit(source).alias("source"), _digest().alias("digest")).dropDuplicates(["digest"])
+    # Dealt out first: else each task would sort its rows whole before it sends them.
+    return cleaned.select(*COLUMNS, F.lit(source).alias("source"), _digest().alias("digest")).repartition("digest").dropDuplicates(["digest"])
+
+
+def _numbered(rows: DataFrame, batch: int) -> DataFrame:
+    """With ``batch`` and ``row``, which together name a stored review in 12 bytes."""
+    return rows.withColumns({"batch": F.lit(batch), "row": F.monotonically_increasing_id()})
 
 
 def store_reviews(reviews: DataFrame, stop: StopWords, out: str) -> None:
     """Start the merged table under ``out`` with the distinct cleaned reviews."""
-    _distinct(quality.clean_reviews(reviews, stop), "table").write.parquet(f"{out}/table")
+    _numbered(_distinct(quality.clean_reviews(reviews, stop), "table"), 0).write.parquet(f"{out}/table")
 
 
 def start_review_merge(
@@ -47,7 +53,7 @@ def start_review_merge(
     def write(batch: DataFrame, batch_id: int) -> None:
         held = read_merged(batch.sparkSession, out, before=batch_id).select("digest")
         folder = f"{out}/topic/batch_id={batch_id}"
-        _distinct(batch, "topic").join(held, "digest", "left_anti").write.mode("overwrite").parquet(folder)
+        _numbered(_distinct(batch, "topic").join(held, "digest", "left_anti"), batch_id + 1).write.mode("overwrite").parquet(folder)
         if then:
             then(batch.sparkSession.read.schema(held_schema(batch.sparkSession, out)).parquet(folder), batch_id)
 

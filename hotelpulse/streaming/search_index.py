@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hotelpulse import tables, workspace
-from hotelpulse.functions.text import StopWords, tokens
+from hotelpulse.functions.text import StopWords, tokens, word_counts
 from hotelpulse.plans import search
 from hotelpulse.sources import topic
 from hotelpulse.streaming import jobs, merge
@@ -22,7 +22,7 @@ from hotelpulse.streaming.sinks import finished_batches
 #: Parts of the index. A search reads at most as many parts as it has different terms.
 PARTS = 64
 RESULT_COLUMNS = ("hotel_name", "review_date", "positive_review", "negative_review")
-_ENTRIES = "word string, review_id string, hits bigint, part int"
+_ENTRIES = "word string, row bigint, hits int, part int, batch_id int"
 
 
 def _part(word: str) -> Column:
@@ -30,10 +30,11 @@ def _part(word: str) -> Column:
 
 
 def _write_entries(reviews: DataFrame, stop: StopWords, folder: str) -> None:
-    """Index reviews of the merged table. A word that very many reviews hold spreads over files."""
+    """Index reviews of the merged table. A word that very many reviews hold spreads over files.
+
+    Each review is there once, so its words are counted where it lies."""
     words = F.concat(tokens("positive_review"), tokens("negative_review"))
-    found = stop.drop_from(reviews.select(F.col("digest").alias("review_id"), F.explode(words).alias("word")))
-    entries = found.groupBy("word", "review_id").agg(F.count(F.lit(1)).alias("hits")).withColumn("part", _part("word"))
+    entries = stop.drop_from(word_counts(reviews.select("row", words.alias("words")), "words")).withColumn("part", _part("word"))
     entries.hint("rebalance", "part").sortWithinPartitions("part", "word").write.mode("overwrite").partitionBy("part").parquet(folder)
 
 
@@ -61,8 +62,10 @@ def search_index(spark: SparkSession, requests: DataFrame, stop: StopWords, out:
     parts = [row["part"] for row in terms.select(_part("term").alias("part")).distinct().collect()]  # PARTS at most
     folders = [f"{out}/words/batch_id={i}" for i in finished_batches(spark, f"{out}/words")]
     entries = spark.read.schema(_ENTRIES).option("basePath", f"{out}/words").parquet(*folders).where(F.col("part").isin(parts))
-    reviews = merge.read_merged(spark, out).select(F.col("digest").alias("review_id"), *RESULT_COLUMNS)
-    return search.best_matches(search.complete_matches(entries, terms), reviews, RESULT_COLUMNS, n)
+    entries = entries.select("word", F.struct(F.col("batch_id").alias("batch"), "row").alias("review_id"), "hits")
+    reviews = merge.read_merged(spark, out).select(F.struct("batch", "row").alias("review_id"), *RESULT_COLUMNS)
+    matched = search.complete_matches(entries, terms, F.count(F.lit(1)))  # an entry for each word of a review
+    return search.best_matches(matched, reviews, RESULT_COLUMNS, n)
 
 
 def review_search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from hotelpulse import tables
-from hotelpulse.functions.text import StopWords
+from hotelpulse.functions.text import StopWords, word_counts
 from hotelpulse.plans import search
 from hotelpulse.sources import topic
 from hotelpulse.streaming import jobs, merge, search_index
@@ -40,3 +41,10 @@ def test_a_search_reads_only_the_parts_of_its_terms(spark, odd):
     plan = search_index.search_index(spark, one, stop, base)
     assert plan.count() == 20
     assert search_index.search_index(spark, one.where("terms is null"), stop, base).count() == 0
+
+
+def test_words_are_counted_where_their_review_lies(spark):
+    texts = [["b", "a", "b"], [], None, ["a"], ["c"] * 5 + ["a", "b"] * 2]
+    counted = word_counts(spark.createDataFrame(list(enumerate(texts)), "row int, words array<string>"), "words")
+    assert "Exchange" not in counted._jdf.queryExecution().toString()
+    assert sorted(map(tuple, counted.collect())) == sorted((i, w, n) for i, t in enumerate(texts) for w, n in Counter(t or []).items())
