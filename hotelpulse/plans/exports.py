@@ -111,9 +111,10 @@ def published_values(spark: SparkSession, path: str) -> DataFrame:
     """(value, num_records, num_clashes): how often a file-backed topic holds each value, and how
     many of those records share their partition and offset with another one."""
     records = spark.read.parquet(path).select(F.col("value").cast("string").alias("value"), "partition", "offset")
-    shared = records.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("there"))
+    shared = records.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("there")).where("there > 1")
+    shared = workspace.stored(shared, "published_values")  # few or none, so the values stay where they are
     return (
-        records.join(shared.where("there > 1"), ["partition", "offset"], "left")
+        records.join(shared, ["partition", "offset"], "left")
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("num_records"), F.count("there").alias("num_clashes"))
     )
