@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -31,13 +32,15 @@ def complaint_topics(reviews: DataFrame, stop: StopWords, topics: int = 8, descr
     if texts.isEmpty():
         return spark.createDataFrame([], RESULT)
     vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY).fit(texts)
-    counted = vocabulary.transform(texts).select("Hotel_Name", "features")
+    counted = vocabulary.transform(texts).select("Hotel_Name", "features").persist(StorageLevel.MEMORY_AND_DISK)  # read in every pass
     model = LDA(k=topics, seed=seed, maxIter=40, optimizer="online").fit(counted)
     described = spark.createDataFrame(
         [(r.topic, [vocabulary.vocabulary[i] for i in r.termIndices]) for r in model.describeTopics(described_by).collect()],
         "topic int, words array<string>",
     )
     weights = model.transform(counted).select("Hotel_Name", vector_to_array("topicDistribution").alias("weights"))
+    weights = workspace.stored(weights, "complaint_topics")  # else each use below would weigh every text again
+    counted.unpersist()
     weights = weights.where(F.array_max("weights") > 0)  # others have no word of the vocabulary
     per_hotel = (
         weights.select("Hotel_Name", F.array_position("weights", F.array_max("weights")).alias("main"), F.posexplode("weights").alias("topic", "weight"))

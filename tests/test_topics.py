@@ -21,7 +21,9 @@ def test_topics_separate_the_subjects(spark):
     rows = [(hotel, " ".join(draw.choices(own, k=8))) for hotel, own in SUBJECTS.items() for _ in range(200)]
     reviews = spark.createDataFrame(rows + [("noise", None), ("empty", ""), ("noise", "the the")], "Hotel_Name string, Negative_Review string")
     stop = StopWords(spark.createDataFrame([("the",)], "word string"))
-    got = topics.complaint_topics(reviews, stop, topics=3, described_by=5).collect()
+    found = topics.complaint_topics(reviews, stop, topics=3, described_by=5)
+    assert "UDF" not in found._jdf.queryExecution().toString()  # texts are weighed once, before the figures
+    got = found.collect()
     assert {r.Hotel_Name for r in got} == set(SUBJECTS) and len(got) == 9
     for hotel, own in SUBJECTS.items():
         mine = [r for r in got if r.Hotel_Name == hotel]
