@@ -63,3 +63,12 @@ def test_folders_of_other_processes_stay(spark):
     table = sinks.SnapshotTable(base)
     table.write(spark.range(1), 1)
     assert table.drop_replaced(spark, 1) == [] and os.path.isdir(f"{base}/batch_id=0")
+
+
+def test_trending_words_leave_no_state_and_few_files(spark, odd):
+    base = tempfile.mkdtemp(prefix="trending-")
+    stop = StopWords(tables.stop_words(spark, odd))
+    jobs.drain([jobs.start_trending_keywords(topic.read_topic_files(spark, tables.messages_path(odd)), stop, f"{base}/out", f"{base}/cp")])
+    assert os.path.isdir(f"{base}/cp/trending/commits") and not os.path.exists(f"{base}/cp/trending/state")
+    months = [files for d, _, files in os.walk(f"{base}/out/counts") if "period=" in d]
+    assert months and all(len([f for f in files if f.endswith(".parquet")]) == 1 for files in months)
