@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hotelpulse import tables
 from hotelpulse.functions.text import explode_words
 from hotelpulse.plans import approx, quality, search, words
 from tests import oracle
@@ -125,3 +126,11 @@ def test_search_with_heavy_ties_matches_brute_force(spark):
         for rank, (h, r) in enumerate(sorted(hits, key=key)[:20], start=1):
             expected.append((rid, rank, h, *r))
     assert got == expected
+
+
+def test_only_repeated_reviews_are_moved_whole(spark):
+    rows = [tuple(f"{c}{i % 7}" for c in range(17)) for i in range(9)] + [(None, "a", *"b" * 15), ("a", None, *"b" * 15)]
+    reviews = spark.createDataFrame(rows, tables.REVIEW_SCHEMA)  # for all that Spark knows, these may be many
+    found = quality.review_duplicates(reviews)
+    assert sorted(map(tuple, found.collect())) == [(*row, 2) for row in sorted(rows[:2])]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
